@@ -8,10 +8,14 @@ take DataFrames and parameters and are the reusable library.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import quality
-from .plans import analytics, facts, ledgers, reports
+from .operators import lineage, models, quality
+from .plans import analytics, facts, ledgers, refresh, reports
+from .session import run_folder
+from .streaming import log_streams
 from .sources.schemas import SOURCE_KEYS, SOURCE_TABLES
 from .sources.tables import Sources, source_inventory
 from .sources.tables import load_sources as _load
@@ -298,3 +302,104 @@ def late_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_inventory(_sources(spark, source_dir))
+
+
+# --------------------------------------------------------------------------- loading the mart
+
+def _loaded_at() -> str:
+    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
+
+
+def refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh into a new mart folder under the session's shared folder."""
+    return refresh.refresh_mart(spark, _sources(spark, source_dir), run_folder(spark, "mart"),
+                                loaded_at=_loaded_at())
+
+
+def refresh_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_dry_run(spark, _sources(spark, source_dir))
+
+
+def refresh_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_mart(spark, _sources(spark, source_dir), run_folder(spark, "mart"),
+                                loaded_at=_loaded_at(), tables="orders")
+
+
+def refresh_material_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_mart(spark, _sources(spark, source_dir), run_folder(spark, "mart"),
+                                loaded_at=_loaded_at(), tables="products")
+
+
+def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.write_clustered_facts(spark, _sources(spark, source_dir),
+                                         run_folder(spark, "clustered"))
+
+
+def register_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    packs, lines = _facts(spark, source_dir)
+    return reports.register_reports(spark, packs, lines)
+
+
+# --------------------------------------------------------------------------- audit-log streams
+
+def _log_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = source_dir.rstrip("/")
+    return log_streams.log_stream(spark, f"{root}/product_log*.parquet", base_path=root)
+
+
+def log_stream_to_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "log_stream_to_table")
+    log_streams.append_log_to_table(_log_stream(spark, source_dir), f"{run}/table",
+                                    f"{run}/checkpoint")
+    return log_streams.read_log_table(spark, f"{run}/table")
+
+
+def log_daily_activity_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "log_daily_activity")
+    table = log_streams.run_daily_activity(_log_stream(spark, source_dir), f"{run}/output",
+                                           f"{run}/checkpoint")
+    return log_streams.daily_activity(table.read())
+
+
+def work_entry_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "work_entries")
+    updates = log_streams.work_entry_updates(_log_stream(spark, source_dir))
+    table = log_streams.run_update_stream(updates, log_streams.ENTRY_SCHEMA, f"{run}/output",
+                                          f"{run}/checkpoint")
+    return log_streams.latest_per_key(table.read(), "product_id")
+
+
+def pack_latest_event_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "latest_events")
+    updates = log_streams.latest_event_updates(_log_stream(spark, source_dir))
+    table = log_streams.run_update_stream(updates, log_streams.LATEST_SCHEMA, f"{run}/output",
+                                          f"{run}/checkpoint")
+    return log_streams.latest_per_key(table.read(), "product_id")
+
+
+def late_log_rows_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = run_folder(spark, "late_log_rows")
+    table = log_streams.run_late_rows(_log_stream(spark, source_dir), f"{run}/output",
+                                      f"{run}/checkpoint")
+    return table.read().drop("epoch")
+
+
+# --------------------------------------------------------------------------- lineage and models
+
+def material_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lineage.material_lineage(_sources(spark, source_dir)["product"])
+
+
+def lineage_origin_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return lineage.lineage_origin_suppliers(s["product"], lineage.material_lineage(s["product"]),
+                                            s["contract_delivery"], s["contract_goods"],
+                                            s["contract"])
+
+
+def late_arrival_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.late_arrival_risk(facts.purchase_order_lines(_sources(spark, source_dir)))
+
+
+def lead_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.lead_time_forecast(facts.purchase_order_lines(_sources(spark, source_dir)))

@@ -123,8 +123,7 @@ def late_rows(log: DataFrame, lateness_seconds: int = 86400,
     limit = F.col("max_prior") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
                                                     F.lit(lateness_seconds))
     late = out.filter(F.col("wr_created") < limit)
-    lag = F.floor(F.unix_timestamp(F.col("max_prior").cast("timestamp"))
-                  - F.unix_timestamp(F.col("wr_created").cast("timestamp"))).cast("bigint")
+    lag = F.timestamp_diff("SECOND", F.col("wr_created"), F.col("max_prior")).cast("bigint")
     return late.select("id", "product_id", "wr_created", "max_prior", lag.alias("lag_seconds"))
 
 

@@ -190,12 +190,18 @@ REPORT_VIEWS = {
 }
 
 
+def register_views(packs: DataFrame, lines: DataFrame) -> list[str]:
+    """Registers (or replaces) the five report views over the given facts."""
+    for name, build in REPORT_VIEWS.items():
+        build(packs, lines).createOrReplaceTempView(name)
+    return list(REPORT_VIEWS)
+
+
 def register_reports(spark: SparkSession, packs: DataFrame, lines: DataFrame) -> DataFrame:
     """Registers (or replaces) the five report views over the given facts and
     returns ``view_name, row_count`` counted by querying each view."""
     parts = []
-    for name, build in REPORT_VIEWS.items():
-        build(packs, lines).createOrReplaceTempView(name)
+    for name in register_views(packs, lines):
         parts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("view_name"), "row_count"))
     out = parts[0]
