@@ -18,6 +18,18 @@ SPECIES, GRADE, TREATMENT, CERT = "species", "grade", "treatment", "cert"
 WORK_STATUS, PAYMENT_CONDITION, USER, ARTICLE = "work_status", "payment_condition", "user", "article"
 
 
+def unique_on(df: DataFrame, key: str) -> DataFrame:
+    """``df`` declared distinct on ``key``, which the source promises.
+
+    A left join to a side that is distinct on the join key cannot change the
+    row count, so Catalyst removes the join entirely from plans that read none
+    of its columns; a report needing a few fact columns then scans only the
+    relations behind them. When the join is kept, the de-duplicating aggregate
+    shares the join's hash partitioning, so it adds no exchange.
+    """
+    return df.dropDuplicates([key])
+
+
 def codes_of_kind(code_value: DataFrame, kind: str) -> DataFrame:
     return code_value.filter(F.col("kind") == F.lit(kind))
 
@@ -30,8 +42,8 @@ def left_lookup(df: DataFrame, key: str | Column, dim: DataFrame, dim_key: str,
     ``dim`` must be unique on ``dim_key`` for the row count to be kept.
     """
     tmp_key = f"__{prefix}_key"
-    right = dim.select(F.col(dim_key).alias(tmp_key),
-                       *[F.col(src).alias(dst) for src, dst in columns.items()])
+    right = unique_on(dim.select(F.col(dim_key).alias(tmp_key),
+                                 *[F.col(src).alias(dst) for src, dst in columns.items()]), tmp_key)
     key_col = F.col(key) if isinstance(key, str) else key
     return df.join(right, key_col == F.col(tmp_key), "left").drop(tmp_key)
 

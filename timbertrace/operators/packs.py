@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clean_comment, contract_number, flag, is_true, waybill_number
-from .lookups import WORK_STATUS, codes_of_kind, decode_attributes, left_lookup
+from .lookups import WORK_STATUS, codes_of_kind, decode_attributes, left_lookup, unique_on
 
 # Material status labels of the lifecycle classification, in rule order:
 # written off, consumed, shipped, reserved, in production, free.
@@ -92,10 +92,12 @@ def pack_provenance(packs: DataFrame, deliveries: DataFrame, goods: DataFrame,
         F.col("delivery_number").alias("order_line_number"), F.col("due").alias("order_due_date"),
         F.col("meters").alias("order_meters"), F.col("finished").alias("order_finished"),
         F.col("price_m3").alias("price_m3"))
+    line = unique_on(line, "order_line_id")
     cg = goods.select(F.col("id").alias("_goods_id"), F.col("contract_id").alias("_goods_contract_id"),
                       F.col("height").alias("spec_height"), F.col("width").alias("spec_width"),
                       F.coalesce("length_min", "length").alias("spec_length_min"),
                       F.col("length").alias("spec_length"))
+    cg = unique_on(cg, "_goods_id")
     c = contracts.select(
         F.col("id").alias("purchase_contract_id"),
         contract_number("number_prefix", "number").alias("purchase_contract_number"),
@@ -103,7 +105,9 @@ def pack_provenance(packs: DataFrame, deliveries: DataFrame, goods: DataFrame,
         F.col("sentdate").alias("purchase_contract_date"),
         F.col("archived").alias("purchase_contract_archived"),
         F.col("account_id_supplier").alias("_supplier_ref"))
-    sup = accounts.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
+    c = unique_on(c, "purchase_contract_id")
+    sup = unique_on(accounts.select(F.col("id").alias("supplier_id"),
+                                    F.col("name").alias("supplier_name")), "supplier_id")
     out = (packs
            .join(line, F.col("purchase_contract_row_id") == F.col("order_line_id"), "left")
            .join(cg, F.col("_line_goods_id") == F.col("_goods_id"), "left")
@@ -130,6 +134,7 @@ def arrival_punctuality(df: DataFrame, waybills: DataFrame, due: str = "order_du
         F.col("number_seller").alias("waybill_seller_number"),
         F.col("sentdate").alias("waybill_sent_date"),
         F.col("arrival_date").alias("waybill_arrival_date"))
+    wb = unique_on(wb, "waybill_id")
     out = df.join(wb, F.col("purchase_waybill_id") == F.col("waybill_id"), "left")
     effective = F.coalesce("waybill_arrival_date", "waybill_sent_date")
     days = F.datediff(effective, F.col(due))
@@ -147,6 +152,7 @@ def pack_production_link(df: DataFrame, works: DataFrame, code_value: DataFrame)
     w = works.select(F.col("id").alias("_work_id"), F.col("number").alias("work_in_number"),
                      F.col("archived").alias("work_in_archived"),
                      F.col("work_status_id").alias("_work_status_id"))
+    w = unique_on(w, "_work_id")
     out = df.join(w, F.col("processing_work_id_in") == F.col("_work_id"), "left").drop("_work_id")
     out = left_lookup(out, "_work_status_id", codes_of_kind(code_value, WORK_STATUS), "id",
                       {"name": "work_in_status"}, prefix="work_status").drop("_work_status_id")
@@ -165,11 +171,15 @@ def pack_sales_link(df: DataFrame, contracts: DataFrame, deliveries: DataFrame,
         contract_number("number_prefix", "number").alias("sales_contract_number"),
         F.col("order_number").alias("sales_order_number"),
         F.col("account_id").alias("_customer_ref"))
-    cust = accounts.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    sd = deliveries.select(F.col("id").alias("sales_delivery_id"),
-                           F.col("due").alias("sales_delivery_due"),
-                           F.col("delivery_number").alias("sales_delivery_number"))
-    stock = accounts.select(F.col("id").alias("_stock_id"), F.col("name").alias("stock_name"))
+    sc = unique_on(sc, "sales_contract_id")
+    cust = unique_on(accounts.select(F.col("id").alias("customer_id"),
+                                     F.col("name").alias("customer_name")), "customer_id")
+    sd = unique_on(deliveries.select(F.col("id").alias("sales_delivery_id"),
+                                     F.col("due").alias("sales_delivery_due"),
+                                     F.col("delivery_number").alias("sales_delivery_number")),
+                   "sales_delivery_id")
+    stock = unique_on(accounts.select(F.col("id").alias("_stock_id"),
+                                      F.col("name").alias("stock_name")), "_stock_id")
     return (df
             .join(sc, F.col("contract_id") == F.col("sales_contract_id"), "left")
             .join(cust, F.col("_customer_ref") == F.col("customer_id"), "left")

@@ -19,7 +19,7 @@ from ..operators.lines import (
     fulfilment_volumes, invoice_summary, line_activity, line_contract_chain, overdue_aging,
     purchase_lines,
 )
-from ..operators.lookups import decode_article, decode_attributes
+from ..operators.lookups import decode_article, decode_attributes, unique_on
 from ..operators.packs import (
     OWN_WAREHOUSE_ID, arrival_punctuality, expand_pack_lengths, pack_flags, pack_production_link,
     pack_provenance, pack_sales_link, purchased_packs,
@@ -208,8 +208,9 @@ def pack_provenance_slice(sources: Sources) -> DataFrame:
 
 def pack_arrival(sources: Sources) -> DataFrame:
     """Waybill, arrival dates, days late and on-time flag of each purchased pack."""
-    line_due = sources["contract_delivery"].select(F.col("id").alias("_due_line_id"),
-                                                   F.col("due").alias("_line_due"))
+    line_due = unique_on(sources["contract_delivery"].select(F.col("id").alias("_due_line_id"),
+                                                             F.col("due").alias("_line_due")),
+                         "_due_line_id")
     packs = _packs(sources).join(line_due, F.col("purchase_contract_row_id") == F.col("_due_line_id"),
                                  "left")
     out = arrival_punctuality(packs, sources["purchase_waybill"], due="_line_due")

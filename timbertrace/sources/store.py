@@ -78,6 +78,14 @@ class MartStore:
         columns (so a dominant partition value is still spread over many tasks)
         and sorted within each file.
         """
+        version = self.stage(name, df, partition_by=partition_by, sort_by=sort_by,
+                             range_partitions=range_partitions)
+        self.commit(name, version)
+        return version
+
+    def stage(self, name: str, df: DataFrame, *, partition_by: Sequence[str] = (),
+              sort_by: Sequence[str] = (), range_partitions: int | None = None) -> str:
+        """Writes ``df`` as a new, not yet visible version; returns the version."""
         version = f"v-{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:12]}"
         out = df
         keys = [*partition_by, *sort_by]
@@ -88,9 +96,18 @@ class MartStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.table_folder(name)}/{version}")
-        self._commit(name, version)
         return version
 
-    def _commit(self, name: str, version: str) -> None:
+    def staged(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.table_folder(name)}/{version}")
+
+    def discard(self, name: str, version: str) -> None:
+        """Removes a staged version that this run wrote and never committed."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{self.table_folder(name)}/{version}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def commit(self, name: str, version: str) -> None:
+        """Makes a staged version the current one."""
         record = self.spark.createDataFrame([(name, version, time.time_ns() // 1000)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.table_folder(name)}/_commits")

@@ -139,12 +139,21 @@ def daily_activity_partials(batch: DataFrame) -> DataFrame:
 
 
 def daily_activity(partials: DataFrame) -> DataFrame:
-    """Current daily activity from all committed partials."""
-    return (partials.groupBy("day")
-            .agg(F.coalesce(F.sum(F.when(F.col("kind") == "rows", F.col("n"))), F.lit(0))
-                 .cast("bigint").alias("log_rows"),
-                 F.count_distinct(F.when(F.col("kind") == "product", F.col("ref"))).alias("products"),
-                 F.count_distinct(F.when(F.col("kind") == "user", F.col("ref"))).alias("users")))
+    """Current daily activity from all committed partials.
+
+    Pairs repeated across batches are made distinct once, after which both
+    distinct counts are plain conditional counts (no row-multiplying expand).
+    """
+    counts = (partials.filter(F.col("kind") == "rows").groupBy("day")
+              .agg(F.sum("n").cast("bigint").alias("log_rows")))
+    pairs = (partials.filter(F.col("kind") != "rows").select("day", "kind", "ref").distinct()
+             .groupBy("day")
+             .agg(F.count_if(F.col("kind") == "product").alias("products"),
+                  F.count_if(F.col("kind") == "user").alias("users")))
+    out = counts.join(pairs, "day", "full_outer")
+    return out.select("day", F.coalesce("log_rows", F.lit(0)).cast("bigint").alias("log_rows"),
+                      F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
+                      F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
 
 
 def run_daily_activity(stream: DataFrame, output: str, checkpoint: str, *,
