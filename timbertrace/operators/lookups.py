@@ -26,8 +26,16 @@ def unique_on(df: DataFrame, key: str) -> DataFrame:
     of its columns; a report needing a few fact columns then scans only the
     relations behind them. When the join is kept, the de-duplicating aggregate
     shares the join's hash partitioning, so it adds no exchange.
+
+    Written as an aggregate (``max`` of each column, the only value there is)
+    rather than ``dropDuplicates``: both declare the same uniqueness, and the
+    aggregate form keeps multiset operations such as ``exceptAll`` over the
+    result planable.
     """
-    return df.dropDuplicates([key])
+    others = [c for c in df.columns if c != key]
+    if not others:
+        return df.select(key).distinct()
+    return df.groupBy(key).agg(*[F.max(c).alias(c) for c in others])
 
 
 def codes_of_kind(code_value: DataFrame, kind: str) -> DataFrame:
