@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import not_true
+from ..session import shared_dir
 
 CATEGORICAL = ["supplier_key", "species_name", "grade_name"]
 NUMERIC = ["height", "width", "length", "ordered_meters", "ordered_packs", "ordered_volume",
@@ -45,7 +46,13 @@ def line_features(lines: DataFrame) -> DataFrame:
     for c in NUMERIC:
         columns[f"f_{c}"] = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
         columns[f"f_{c}_missing"] = F.col(c).isNull().cast("double")
-    return lines.withColumns(columns)
+    kept = ["order_line_id", "days_first_arrival_vs_due", "first_arrival_date",
+            "contract_sent_date", "pending_meters", "is_finished"]
+    features = lines.select(*kept, *[v.alias(k) for k, v in columns.items()])
+    # Fitting scans its input many times; one checkpoint in the shared folder
+    # replaces recomputing the order-line fact on every pass.
+    shared_dir(lines.sparkSession)
+    return features.checkpoint()
 
 
 def _feature_stages() -> tuple[list, list[str]]:
@@ -87,7 +94,7 @@ def late_arrival_risk(lines: DataFrame, holdout_modulus: int = 5, seed: int = 7)
     fit_rows, to_score = _split(training, scoring, holdout_modulus)
     stages, _ = _feature_stages()
     model = Pipeline(stages=[*stages, GBTClassifier(labelCol="label", featuresCol="features",
-                                                    maxIter=60, maxDepth=4, stepSize=0.1,
+                                                    maxIter=30, maxDepth=4, stepSize=0.2,
                                                     seed=seed)]).fit(fit_rows)
     scored = model.transform(to_score)
     return scored.select("order_line_id", "holdout",
@@ -107,7 +114,7 @@ def lead_time_forecast(lines: DataFrame, holdout_modulus: int = 5, seed: int = 7
     fit_rows, to_score = _split(training, scoring, holdout_modulus)
     stages, _ = _feature_stages()
     model = Pipeline(stages=[*stages, GBTRegressor(labelCol="label", featuresCol="features",
-                                                   maxIter=60, maxDepth=4, stepSize=0.1,
+                                                   maxIter=30, maxDepth=4, stepSize=0.2,
                                                    lossType="absolute", seed=seed)]).fit(fit_rows)
     return model.transform(to_score).select("order_line_id", "holdout",
                                             F.col("prediction").cast("double").alias("predicted_days"))
