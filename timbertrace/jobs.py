@@ -403,3 +403,13 @@ def late_arrival_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lead_time_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.lead_time_forecast(facts.purchase_order_lines(_sources(spark, source_dir)))
+
+
+def stock_value_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.stock_value_by_status(
+        facts.purchase_material_products(_sources(spark, source_dir)))
+
+
+def supplier_monthly_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.supplier_monthly_intake(
+        facts.purchase_material_products(_sources(spark, source_dir)))

@@ -249,3 +249,33 @@ __all__ = [
     "stock_by_location_status", "supplier_lateness_quantiles", "supplier_scorecard",
     "written_off_value",
 ]
+
+
+def stock_value_by_status(packs: DataFrame) -> DataFrame:
+    """Purchase value of stock per stock location and material status: distinct
+    packs, measured m³, and m³ × the order line's price per m³ where both are
+    known, with the m³ that has no price shown apart so the value's coverage
+    is visible."""
+    priced = F.col("actual_volume_m3").isNotNull() & F.col("price_m3").isNotNull()
+    return (packs.groupBy("stock_account_id", "stock_name", "material_status")
+            .agg(F.count_distinct("product_id").alias("packs"),
+                 F.sum("actual_volume_m3").alias("m3"),
+                 F.sum(F.when(priced, F.col("actual_volume_m3") * F.col("price_m3")))
+                 .cast("decimal(38,8)").alias("value"),
+                 F.sum(F.when(F.col("price_m3").isNull(), F.col("actual_volume_m3")))
+                 .alias("unpriced_m3")))
+
+
+def supplier_monthly_intake(packs: DataFrame) -> DataFrame:
+    """Arrived purchased material per supplier and arrival month: distinct
+    packs, measured m³, and the mean and maximum days late over pack rows."""
+    rows = packs.filter(F.col("effective_arrival_date").isNotNull()).withColumn(
+        "arrival_month", month_start("effective_arrival_date"))
+    agg = (rows.groupBy("supplier_id", "supplier_name", "arrival_month")
+           .agg(F.count_distinct("product_id").alias("packs"),
+                F.sum("actual_volume_m3").alias("m3"),
+                F.sum("days_late").alias("_days"), F.count("days_late").alias("_n"),
+                F.max("days_late").alias("max_days_late")))
+    mean = F.round(F.col("_days").cast("decimal(30,0)") / F.col("_n").cast("decimal(20,0)"), 1)
+    return agg.select("supplier_id", "supplier_name", "arrival_month", "packs", "m3",
+                      mean.cast("decimal(8,1)").alias("avg_days_late"), "max_days_late")

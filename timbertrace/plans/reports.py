@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import DEFAULT_STOCK_SEARCH, merged_text, round_half_up, stock_link
 from ..operators.packs import FREE
+from ..operators.sets import stack_segments
 
 FREE_SEGMENT = "vaba_ladu"
 INCOMING_SEGMENT = "tulemas"
@@ -164,18 +165,13 @@ def material_availability(packs: DataFrame, lines: DataFrame,
                           base_url: str = DEFAULT_STOCK_SEARCH) -> DataFrame:
     """Free stock stacked on incoming supply in one sorted view, with stock links."""
     free = free_stock_by_length(packs, lines).withColumns({
-        "segment": F.lit(FREE_SEGMENT),
         "packs": F.col("packs").cast("decimal(18,0)"),
         "erp_url": stock_link(base_url, "height", "width", "actual_length_mm"),
     })
-    incoming = incoming_supply(lines).drop("order_line_id").withColumns({
-        "segment": F.lit(INCOMING_SEGMENT),
-        "packs": F.col("packs").cast("decimal(18,0)"),
-        "actual_length_mm": F.lit(None).cast("int"),
-        "product_comment": F.lit(None).cast("string"),
-        "erp_url": F.lit(None).cast("string"),
-    })
-    stacked = free.select(*AVAILABILITY_COLUMNS).unionByName(incoming.select(*AVAILABILITY_COLUMNS))
+    incoming = incoming_supply(lines).drop("order_line_id").withColumn(
+        "packs", F.col("packs").cast("decimal(18,0)"))
+    stacked = stack_segments({FREE_SEGMENT: free, INCOMING_SEGMENT: incoming},
+                             AVAILABILITY_COLUMNS)
     return stacked.orderBy(*[F.col(c).asc_nulls_last() for c in
                              ("species_name", "grade_name", "height", "width", "length",
                               "actual_length_mm", "segment")])
