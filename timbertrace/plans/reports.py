@@ -69,7 +69,7 @@ def supplier_delivery_performance(packs: DataFrame) -> DataFrame:
     per_pack = (rows.groupBy("supplier_id", "supplier_name", "product_id")
                 .agg(F.max(F.when(F.col("is_on_time") == 1, 1).otherwise(0)).alias("on_time"),
                      F.max(F.when(F.col("is_on_time") == 0, 1).otherwise(0)).alias("late"),
-                     F.max(F.col("is_on_time").isNotNull().cast("int")).alias("judged"),
+                     F.max(F.col("is_on_time").isNotNull().cast("int")).alias("timed"),
                      F.sum("days_late").alias("days_sum"),
                      F.count("days_late").alias("days_n"),
                      F.max("days_late").alias("days_max")))
@@ -77,14 +77,14 @@ def supplier_delivery_performance(packs: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("total_received_packs"),
                 F.sum("on_time").cast("bigint").alias("on_time_packs"),
                 F.sum("late").cast("bigint").alias("late_packs"),
-                F.sum("judged").alias("judged_packs"),
+                F.sum("timed").alias("timed_packs"),
                 F.sum("days_sum").alias("days_sum"),
                 F.sum("days_n").alias("days_n"),
                 F.max("days_max").cast("int").alias("max_days_late")))
-    judged = F.col("judged_packs")
-    pct = F.when(judged > 0, F.round(F.lit(100).cast("decimal(3,0)")
+    timed = F.col("timed_packs")
+    pct = F.when(timed > 0, F.round(F.lit(100).cast("decimal(3,0)")
                                      * F.col("on_time_packs").cast("decimal(20,0)")
-                                     / judged.cast("decimal(20,0)"), 1))
+                                     / timed.cast("decimal(20,0)"), 1))
     avg = F.round(F.col("days_sum").cast("decimal(30,0)") / F.col("days_n").cast("decimal(20,0)"), 1)
     return (agg.select("supplier_id", "supplier_name", "total_received_packs", "on_time_packs",
                        "late_packs", pct.cast("decimal(8,1)").alias("on_time_pct"),

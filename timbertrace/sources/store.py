@@ -6,8 +6,9 @@ version becomes current only when its commit record is appended after the data
 write has finished, so readers always see either the previous complete version
 or the new complete one. A write that stops part-way leaves an uncommitted
 folder that no reader ever resolves to; a rerun simply writes a new version.
-Nothing is deleted: old versions stay until an operator's retention job clears
-them.
+The only folder ever removed is a version staged by the same run and rejected
+by its key check; committed versions stay until an operator's retention job
+clears them.
 """
 
 from __future__ import annotations
