@@ -27,21 +27,28 @@ def purchase_lines(deliveries: DataFrame) -> DataFrame:
     return deliveries.filter(is_true("purchase") & (F.col("archived") == F.lit(False)))
 
 
-def line_contract_chain(lines: DataFrame, goods: DataFrame, contracts: DataFrame,
-                        accounts: DataFrame) -> DataFrame:
-    """Line → goods row → contract → supplier account, all inner.
+def goods_context(goods: DataFrame, contracts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Goods row → contract → supplier account, inner: ``cg_*`` goods columns,
+    ``c_*`` contract columns and ``supplier_*``, one row per goods row.
 
-    Adds ``cg_*`` goods columns, ``c_*`` contract columns and ``supplier_*``.
+    Joined among the dimension tables, so the more numerous lines meet the
+    whole chain in a single join.
     """
     cg = goods.select(*[F.col(c).alias(f"cg_{c}") for c in goods.columns])
     c = contracts.select(*[F.col(x).alias(f"c_{x}") for x in contracts.columns])
     sup = accounts.select(F.col("id").alias("supplier_id"), F.col("name").alias("supplier_name"))
-    return (lines
-            .join(cg, F.col("contract_goods_id") == F.col("cg_id"), "inner")
-            .join(c, F.col("cg_contract_id") == F.col("c_id"), "inner")
+    return (cg.join(c, F.col("cg_contract_id") == F.col("c_id"), "inner")
             .join(sup, F.col("c_account_id_supplier") == F.col("supplier_id"), "inner"))
 
 
+def line_contract_chain(lines: DataFrame, goods: DataFrame, contracts: DataFrame,
+                        accounts: DataFrame) -> DataFrame:
+    """Line → goods row → contract → supplier account, all inner: a missing
+    link drops the line."""
+    return lines.join(goods_context(goods, contracts, accounts),
+                      F.col("contract_goods_id") == F.col("cg_id"), "inner")
+
+
 def attach_fill(lines: DataFrame, fill: DataFrame, key: str = "id") -> DataFrame:
     """Left-joins the fill totals (``fill_*`` columns) of each line.
 
@@ -149,6 +156,6 @@ def contract_columns(prefix: str = "c_") -> dict[str, Column]:
 
 __all__ = [
     "DEFAULT_AS_OF", "FILL_COLUMNS", "arrival_span", "attach_fill", "contract_columns",
-    "flag", "fulfilment_balances", "fulfilment_pct", "fulfilment_volumes", "invoice_summary",
+    "flag", "fulfilment_balances", "goods_context", "fulfilment_pct", "fulfilment_volumes", "invoice_summary",
     "line_activity", "line_contract_chain", "overdue_aging", "purchase_lines",
 ]

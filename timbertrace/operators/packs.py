@@ -83,37 +83,47 @@ def pack_flags(df: DataFrame, own_stock_id: int = OWN_WAREHOUSE_ID) -> DataFrame
     })
 
 
-def pack_provenance(packs: DataFrame, deliveries: DataFrame, goods: DataFrame,
-                    contracts: DataFrame, accounts: DataFrame, code_value: DataFrame) -> DataFrame:
-    """Pack → order line → goods row → contract → supplier, all left joins, plus
-    the pack's decoded attributes."""
+def line_context(deliveries: DataFrame, goods: DataFrame, contracts: DataFrame,
+                 accounts: DataFrame) -> DataFrame:
+    """Order line → goods row → contract → supplier, each link optional, keyed by
+    order line.
+
+    The chain is joined among the (much smaller) dimension tables first, so the
+    wide pack rows are shuffled once for all four links instead of once per link.
+    """
     line = deliveries.select(
         F.col("id").alias("order_line_id"), F.col("contract_goods_id").alias("_line_goods_id"),
         F.col("delivery_number").alias("order_line_number"), F.col("due").alias("order_due_date"),
         F.col("meters").alias("order_meters"), F.col("finished").alias("order_finished"),
         F.col("price_m3").alias("price_m3"))
-    line = unique_on(line, "order_line_id")
-    cg = goods.select(F.col("id").alias("_goods_id"), F.col("contract_id").alias("_goods_contract_id"),
-                      F.col("height").alias("spec_height"), F.col("width").alias("spec_width"),
-                      F.coalesce("length_min", "length").alias("spec_length_min"),
-                      F.col("length").alias("spec_length"))
-    cg = unique_on(cg, "_goods_id")
-    c = contracts.select(
+    cg = unique_on(goods.select(
+        F.col("id").alias("_goods_id"), F.col("contract_id").alias("_goods_contract_id"),
+        F.col("height").alias("spec_height"), F.col("width").alias("spec_width"),
+        F.coalesce("length_min", "length").alias("spec_length_min"),
+        F.col("length").alias("spec_length")), "_goods_id")
+    c = unique_on(contracts.select(
         F.col("id").alias("purchase_contract_id"),
         contract_number("number_prefix", "number").alias("purchase_contract_number"),
         F.col("order_number").alias("purchase_order_number"),
         F.col("sentdate").alias("purchase_contract_date"),
         F.col("archived").alias("purchase_contract_archived"),
-        F.col("account_id_supplier").alias("_supplier_ref"))
-    c = unique_on(c, "purchase_contract_id")
+        F.col("account_id_supplier").alias("_supplier_ref")), "purchase_contract_id")
     sup = unique_on(accounts.select(F.col("id").alias("supplier_id"),
                                     F.col("name").alias("supplier_name")), "supplier_id")
-    out = (packs
-           .join(line, F.col("purchase_contract_row_id") == F.col("order_line_id"), "left")
-           .join(cg, F.col("_line_goods_id") == F.col("_goods_id"), "left")
-           .join(c, F.col("_goods_contract_id") == F.col("purchase_contract_id"), "left")
-           .join(sup, F.col("_supplier_ref") == F.col("supplier_id"), "left")
-           .drop("_line_goods_id", "_goods_id", "_goods_contract_id", "_supplier_ref"))
+    chain = (line
+             .join(cg, F.col("_line_goods_id") == F.col("_goods_id"), "left")
+             .join(c, F.col("_goods_contract_id") == F.col("purchase_contract_id"), "left")
+             .join(sup, F.col("_supplier_ref") == F.col("supplier_id"), "left")
+             .drop("_line_goods_id", "_goods_id", "_goods_contract_id", "_supplier_ref"))
+    return unique_on(chain, "order_line_id")
+
+
+def pack_provenance(packs: DataFrame, deliveries: DataFrame, goods: DataFrame,
+                    contracts: DataFrame, accounts: DataFrame, code_value: DataFrame) -> DataFrame:
+    """Pack → order line → goods row → contract → supplier, all left joins, plus
+    the pack's decoded attributes."""
+    context = line_context(deliveries, goods, contracts, accounts)
+    out = packs.join(context, F.col("purchase_contract_row_id") == F.col("order_line_id"), "left")
     out = out.withColumns({
         "product_label": F.col("number1"), "product_number2": F.col("number2"),
         "actual_height": F.col("height_purchase"), "actual_width": F.col("width_purchase"),
@@ -148,14 +158,17 @@ def arrival_punctuality(df: DataFrame, waybills: DataFrame, due: str = "order_du
 
 
 def pack_production_link(df: DataFrame, works: DataFrame, code_value: DataFrame) -> DataFrame:
-    """Number, decoded status and archived flag of the job the pack feeds."""
+    """Number, decoded status and archived flag of the job the pack feeds.
+
+    The job's status is decoded on the job table before the one join to packs.
+    """
     w = works.select(F.col("id").alias("_work_id"), F.col("number").alias("work_in_number"),
                      F.col("archived").alias("work_in_archived"),
                      F.col("work_status_id").alias("_work_status_id"))
-    w = unique_on(w, "_work_id")
+    w = left_lookup(w, "_work_status_id", codes_of_kind(code_value, WORK_STATUS), "id",
+                    {"name": "work_in_status"}, prefix="work_status")
+    w = unique_on(w.drop("_work_status_id"), "_work_id")
     out = df.join(w, F.col("processing_work_id_in") == F.col("_work_id"), "left").drop("_work_id")
-    out = left_lookup(out, "_work_status_id", codes_of_kind(code_value, WORK_STATUS), "id",
-                      {"name": "work_in_status"}, prefix="work_status").drop("_work_status_id")
     return out.withColumns({
         "processing_work_received": F.col("processing_work_id_in"),
         "processing_step_used": F.col("processing_step_id_used"),
@@ -165,15 +178,17 @@ def pack_production_link(df: DataFrame, works: DataFrame, code_value: DataFrame)
 def pack_sales_link(df: DataFrame, contracts: DataFrame, deliveries: DataFrame,
                     accounts: DataFrame) -> DataFrame:
     """Sales contract and customer, sales delivery and stock location, each taken
-    straight from the pack's own ids."""
-    sc = contracts.select(
+    straight from the pack's own ids. The customer is joined to its contract
+    before the contract is joined to packs."""
+    cust = unique_on(accounts.select(F.col("id").alias("customer_id"),
+                                     F.col("name").alias("customer_name")), "customer_id")
+    sc = (contracts.select(
         F.col("id").alias("sales_contract_id"),
         contract_number("number_prefix", "number").alias("sales_contract_number"),
         F.col("order_number").alias("sales_order_number"),
         F.col("account_id").alias("_customer_ref"))
+        .join(cust, F.col("_customer_ref") == F.col("customer_id"), "left").drop("_customer_ref"))
     sc = unique_on(sc, "sales_contract_id")
-    cust = unique_on(accounts.select(F.col("id").alias("customer_id"),
-                                     F.col("name").alias("customer_name")), "customer_id")
     sd = unique_on(deliveries.select(F.col("id").alias("sales_delivery_id"),
                                      F.col("due").alias("sales_delivery_due"),
                                      F.col("delivery_number").alias("sales_delivery_number")),
@@ -182,10 +197,9 @@ def pack_sales_link(df: DataFrame, contracts: DataFrame, deliveries: DataFrame,
                                       F.col("name").alias("stock_name")), "_stock_id")
     return (df
             .join(sc, F.col("contract_id") == F.col("sales_contract_id"), "left")
-            .join(cust, F.col("_customer_ref") == F.col("customer_id"), "left")
             .join(sd, F.col("contract_delivery_id") == F.col("sales_delivery_id"), "left")
             .join(stock, F.col("account_id_stock") == F.col("_stock_id"), "left")
-            .drop("_customer_ref", "_stock_id")
+            .drop("_stock_id")
             .withColumns({
                 "stock_account_id": F.col("account_id_stock"),
                 "product_comment": clean_comment("comment"),

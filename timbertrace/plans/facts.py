@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import contract_number, timestamp_literal
 from ..operators.lines import (
     DEFAULT_AS_OF, arrival_span, attach_fill, fulfilment_balances, fulfilment_pct,
-    fulfilment_volumes, invoice_summary, line_activity, line_contract_chain, overdue_aging,
+    fulfilment_volumes, goods_context, invoice_summary, line_activity, overdue_aging,
     purchase_lines,
 )
 from ..operators.lookups import decode_article, decode_attributes, unique_on
@@ -84,14 +84,25 @@ def as_of_column(as_of: str | Column | None) -> Column:
 
 # --------------------------------------------------------------------------- order lines
 
-def filled_purchase_lines(sources: Sources) -> DataFrame:
-    """Purchase lines with goods row, contract, supplier and fill totals attached.
+def described_goods(sources: Sources) -> DataFrame:
+    """Goods rows with contract and supplier (inner), decoded names and invoice
+    summary, one row per goods row. Everything keyed by goods row is joined here,
+    on the smaller side, before the lines meet it in one join."""
+    ctx = goods_context(sources["contract_goods"], sources["contract"], sources["account"])
+    code_value = sources["code_value"]
+    ctx = decode_attributes(ctx, code_value, {"species": "cg_species_id", "grade": "cg_grade_id",
+                                              "treatment": "cg_treatment_id", "cert": "cg_cert_id"})
+    ctx = decode_article(ctx, code_value, "cg_article_id")
+    inv = invoice_summary(sources["goods_invoice"])
+    return ctx.join(inv, F.col("cg_id") == F.col("invoice_goods_id"), "left").drop("invoice_goods_id")
 
-    The grain is one row per line and fill row.
-    """
+
+def filled_purchase_lines(sources: Sources) -> DataFrame:
+    """Purchase lines with goods row, contract, supplier, names, invoices and
+    fill totals attached. The grain is one row per line and fill row."""
     lines = purchase_lines(sources["contract_delivery"])
-    chained = line_contract_chain(lines, sources["contract_goods"], sources["contract"],
-                                  sources["account"])
+    chained = lines.join(described_goods(sources), F.col("contract_goods_id") == F.col("cg_id"),
+                         "inner")
     return attach_fill(chained, sources["delivery_fill"])
 
 
@@ -129,11 +140,8 @@ def _line_descriptor_columns() -> dict[str, Column]:
     }
 
 
-def _with_line_descriptors(df: DataFrame, code_value: DataFrame) -> DataFrame:
-    out = decode_attributes(df, code_value, {"species": "cg_species_id", "grade": "cg_grade_id",
-                                             "treatment": "cg_treatment_id", "cert": "cg_cert_id"})
-    out = decode_article(out, code_value, "cg_article_id")
-    return out.withColumns(_line_descriptor_columns())
+def _with_line_descriptors(df: DataFrame) -> DataFrame:
+    return df.withColumns(_line_descriptor_columns())
 
 
 def _with_timeliness(df: DataFrame, sources: Sources, as_of: Column) -> DataFrame:
@@ -146,11 +154,6 @@ def _with_timeliness(df: DataFrame, sources: Sources, as_of: Column) -> DataFram
         F.datediff(F.col("first_arrival_date"), F.col("due")).cast("int"))
 
 
-def _with_invoices(df: DataFrame, invoices: DataFrame) -> DataFrame:
-    inv = invoice_summary(invoices)
-    return df.join(inv, F.col("cg_id") == F.col("invoice_goods_id"), "left").drop("invoice_goods_id")
-
-
 def order_line_fulfilment(sources: Sources) -> DataFrame:
     """Quantities, volumes and fulfilment percentage of each purchase line."""
     out = fulfilment_pct(fulfilment_volumes(fulfilment_balances(filled_purchase_lines(sources))))
@@ -166,25 +169,23 @@ def order_line_timeliness(sources: Sources, as_of: str | Column | None = None) -
 
 def order_line_invoices(sources: Sources) -> DataFrame:
     """Invoice count and date range of each purchase line's goods row."""
-    out = _with_invoices(filled_purchase_lines(sources), sources["goods_invoice"])
+    out = filled_purchase_lines(sources)
     return out.select(F.col("id").alias("order_line_id"), "invoice_count", "first_invoice_date",
                       "last_invoice_date")
 
 
 def order_line_descriptors(sources: Sources) -> DataFrame:
     """Pass-through line fields with contract, supplier, specification and names."""
-    out = _with_line_descriptors(filled_purchase_lines(sources), sources["code_value"])
+    out = _with_line_descriptors(filled_purchase_lines(sources))
     return out.select(*ORDER_LINE_COLUMNS["line"], *ORDER_LINE_COLUMNS["contract"],
                       *ORDER_LINE_COLUMNS["specification"])
 
 
 def purchase_order_lines(sources: Sources, as_of: str | Column | None = None) -> DataFrame:
     """The order-line fact: 63 columns, one row per purchase line and fill row."""
-    out = filled_purchase_lines(sources)
-    out = _with_line_descriptors(out, sources["code_value"])
+    out = _with_line_descriptors(filled_purchase_lines(sources))
     out = fulfilment_pct(fulfilment_volumes(fulfilment_balances(out)))
     out = _with_timeliness(out, sources, as_of_column(as_of))
-    out = _with_invoices(out, sources["goods_invoice"])
     return out.select(*_flatten(ORDER_LINE_COLUMNS))
 
 
