@@ -14,7 +14,7 @@ from ..functions import bucket, month_start, percentage
 from ..operators.lines import DEFAULT_AS_OF
 from ..operators.lookups import WORK_STATUS, decode
 from ..operators.packs import FREE, RESERVED
-from .reports import incoming_supply, supplier_delivery_performance
+from .reports import incoming_supply, supplier_performance_rows
 from .facts import as_of_column
 
 
@@ -42,7 +42,7 @@ def supplier_scorecard(lines: DataFrame, packs: DataFrame) -> DataFrame:
                 F.count(F.when(F.col("is_overdue") == 1, 1)).alias("overdue_lines"),
                 F.count(F.when(F.col("is_active") == 1, 1)).alias("active_lines")))
     agg = agg.withColumn("fulfillment_pct", percentage("_recv_pos", "_ord_pos"))
-    punctuality = supplier_delivery_performance(packs).select("supplier_id", "supplier_name",
+    punctuality = supplier_performance_rows(packs).select("supplier_id", "supplier_name",
                                                               "on_time_pct")
     out = _null_safe_join(agg, punctuality, ["supplier_id", "supplier_name"])
     return out.select("supplier_id", "supplier_name", "lines", "ordered_meters", "received_meters",

@@ -58,7 +58,13 @@ def overdue_orders(lines: DataFrame) -> DataFrame:
 
 def supplier_delivery_performance(packs: DataFrame) -> DataFrame:
     """Distinct received, on-time and late packs, on-time percentage, average and
-    maximum days late per supplier; worst percentage first.
+    maximum days late per supplier; worst percentage first."""
+    return supplier_performance_rows(packs).orderBy(F.col("on_time_pct").asc_nulls_last())
+
+
+def supplier_performance_rows(packs: DataFrame) -> DataFrame:
+    """The rows of :func:`supplier_delivery_performance`, unsorted, for use
+    inside other plans (a sort under a join would be wasted work).
 
     Rows are first reduced to one per (supplier, pack), carrying that pack's sum
     and count of ``days_late``, so the three distinct counts become plain sums
@@ -86,10 +92,9 @@ def supplier_delivery_performance(packs: DataFrame) -> DataFrame:
                                      * F.col("on_time_packs").cast("decimal(20,0)")
                                      / timed.cast("decimal(20,0)"), 1))
     avg = F.round(F.col("days_sum").cast("decimal(30,0)") / F.col("days_n").cast("decimal(20,0)"), 1)
-    return (agg.select("supplier_id", "supplier_name", "total_received_packs", "on_time_packs",
-                       "late_packs", pct.cast("decimal(8,1)").alias("on_time_pct"),
-                       avg.cast("decimal(8,1)").alias("avg_days_late"), "max_days_late")
-            .orderBy(F.col("on_time_pct").asc_nulls_last()))
+    return agg.select("supplier_id", "supplier_name", "total_received_packs", "on_time_packs",
+                      "late_packs", pct.cast("decimal(8,1)").alias("on_time_pct"),
+                      avg.cast("decimal(8,1)").alias("avg_days_late"), "max_days_late")
 
 
 JOURNEY_PACK_COLUMNS = ["product_id", "product_label", "purchase_contract_number", "supplier_name",
