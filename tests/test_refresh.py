@@ -122,3 +122,10 @@ def test_upsert_equals_full_rebuild(spark, small, scratch):
     refresh.upsert_material_products(store, s, cutoff)
     again = store.read("purchase_material_products").select(*full.columns)
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+
+
+def test_command_line_dry_run(capsys, small):
+    from timbertrace.__main__ import main
+    assert main(["refresh", "--source", small, "--dry-run"]) == 0
+    out = capsys.readouterr().out
+    assert "'purchase_order_lines'" in out and "'column_count': 66" in out
