@@ -100,8 +100,15 @@ def _start_batches(stream: DataFrame, checkpoint: str, handler: Callable[[DataFr
 def append_log_to_table(stream: DataFrame, table_path: str, checkpoint: str, *,
                         available_now: bool = True) -> StreamingQuery:
     """Appends every arriving log row, unchanged, to a Parquet table partitioned
-    by calendar day of ``wr_created``; exactly once through the file sink."""
-    rows = stream.withColumn("day", F.to_date("wr_created"))
+    by calendar day of ``wr_created``; exactly once through the file sink.
+
+    Each batch is range-partitioned on (day, id): every task writes a contiguous
+    run of days, so the day folders are written in parallel with about one file
+    per day, and a day holding most of a batch is still split by id.
+    """
+    parts = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (stream.withColumn("day", F.to_date("wr_created"))
+            .repartitionByRange(parts, "day", "id"))
     writer = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy("day").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
