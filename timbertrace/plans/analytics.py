@@ -89,7 +89,7 @@ def customer_allocations(packs: DataFrame) -> DataFrame:
                      F.max("supplier_id").alias("supplier_id")))
     return (per_pack.groupBy(*CUSTOMER_KEYS)
             .agg(F.count(F.lit(1)).alias("packs"),
-                 F.sum("m3").alias("m3"),
+                 F.sum("m3").cast("decimal(28,4)").alias("m3"),
                  F.sum("reserved").cast("bigint").alias("reserved_packs"),
                  F.count_distinct("supplier_id").alias("suppliers")))
 
@@ -205,7 +205,7 @@ def sales_delivery_allocation(packs: DataFrame, deliveries: DataFrame) -> DataFr
                 F.max("sales_contract_number").alias("sales_contract_number"),
                 F.max("customer_name").alias("customer_name"),
                 F.count(F.lit(1)).alias("packs"),
-                F.sum("m3").alias("m3"),
+                F.sum("m3").cast("decimal(28,4)").alias("m3"),
                 F.count_distinct("supplier_id").alias("suppliers")))
     ordered = deliveries.select(F.col("id").alias("_delivery_id"), F.col("packs").alias("ordered_packs"))
     return agg.join(ordered, F.col("sales_delivery_id") == F.col("_delivery_id"), "left") \
