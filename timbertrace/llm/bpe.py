@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from timbertrace.llm.shared_files import map_array, new_folder, save_array
+from timbertrace.llm.shared_files import map_array, new_folder, save_array, write_once
 from timbertrace.llm.text_arrays import gather_runs, span_hashes, text_blocks
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -232,8 +232,9 @@ def compile_lexicon(spark: SparkSession, words: Iterable[bytes], vocabulary_path
     return Lexicon(save("columns", columns), save("targets", targets), save("outputs", outputs), save("final", ends), save("first", first), save("ids", flat), width)
 
 
-def frequent_words(documents: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> list[bytes]:
-    """The corpus's most frequent words, counted over all texts; ties go to the lesser word."""
+def frequent_words(spark: SparkSession, documents: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> list[bytes]:
+    """The corpus's most frequent words, counted over all texts: at most `limit`, and all or none of
+    those that are equally frequent. A word that occurs once is not among them."""
 
     def count(batches):
         held: list[tuple[np.ndarray, np.ndarray, list[bytes]]] = []
@@ -258,7 +259,15 @@ def frequent_words(documents: DataFrame, text: str = "text", limit: int = LEXICO
             yield rows()
 
     counted = documents.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r["word"]) for r in counted.where(F.length("word") <= 64).orderBy(F.desc("n"), "word").limit(limit).collect()]
+    counted = write_once(spark, counted.where((F.col("n") > 1) & (F.length("word") <= 64)), "words")
+    # The least count that leaves no more than `limit` words, from the numbers of words by count.
+    least, words = 2, 0
+    for row in counted.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        words += row["words"]
+        if words > limit:
+            least = row["n"] + 1
+            break
+    return [bytes(r["word"]) for r in counted.where(F.col("n") >= least).select("word").collect()]
 
 
 class Encoder:

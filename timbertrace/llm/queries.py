@@ -36,7 +36,7 @@ def _vocabulary() -> str:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of all documents' token ids and of the texts decoded from them."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    lexicon = bpe.compile_lexicon(spark, bpe.frequent_words(documents), _vocabulary())
+    lexicon = bpe.compile_lexicon(spark, bpe.frequent_words(spark, documents), _vocabulary())
     decoded = bpe.decode(bpe.encode(documents, _vocabulary(), lexicon), _vocabulary())
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
@@ -44,7 +44,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The places of documents' token ids, each document closed by id 2, in sequences of 1024."""
     documents = documents.select("doc_id", "text")
-    lexicon = bpe.compile_lexicon(spark, bpe.frequent_words(documents), _vocabulary())
+    lexicon = bpe.compile_lexicon(spark, bpe.frequent_words(spark, documents), _vocabulary())
     encoded = bpe.encode(documents, _vocabulary(), lexicon)
     pieces = packing.cut(encoded.drop("n_tokens"), 1024, end_id=2).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(write_once(spark, pieces, "pieces"), 1024, ["doc_id", "piece"])
