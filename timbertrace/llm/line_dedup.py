@@ -2,7 +2,7 @@
 
 Lines are normalised, equal ones are one class, and each class gets a SimHash of its words. Two
 hashes that differ in at most three of 64 bits agree in two of five blocks, so classes are joined
-on each pair of blocks, and the candidates' edit similarity is verified. Of each connected group
+on each pair of blocks, and the candidates' edit similarity, counted in words, is verified. Of each connected group
 of lines the first occurrence stays, by document and place. Short lines, such as headings, repeat
 by nature and are left alone. All of it is made of DataFrame expressions.
 """
@@ -58,15 +58,32 @@ def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     return lines.select("id", "line", F.xxhash64("hashes").alias("class"), simhash(F.col("hashes"), F.col("n")).alias("bits"), signs.alias("signs"))
 
 
-def _similar(classes: DataFrame) -> DataFrame:
-    """Pairs of classes whose words are alike in their order."""
+def _groups(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """The connected groups of classes whose words are alike in their order, as class and component.
+
+    In each bucket the classes are first compared with the most frequent one only. Its edited
+    copies are one group then, and pairs are formed only of classes that are not yet connected.
+    """
     part = lambda first, width: F.shiftrightunsigned("bits", first).bitwiseAND((1 << width) - 1)
     keys = [F.shiftleft(part(*a), 13).bitwiseOR(part(*b)).bitwiseOR(F.lit(i << 26)) for i, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    dealt = classes.select("class", "bits", F.explode(F.array(*keys)).alias("key"))
-    other = dealt.select("key", F.col("class").alias("class2"), F.col("bits").alias("bits2"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2"))) <= DISTANCE
-    met = dealt.join(other, (dealt["key"] == other["key"]) & (F.col("class") < F.col("class2")) & near)
-    pairs = met.select(F.col("class").alias("a"), F.col("class2").alias("b")).distinct()
+    dealt = classes.select("class", "bits", "copies", F.explode(F.array(*keys)).alias("key"))
+    centres = dealt.groupBy("key").agg(F.max(F.struct("copies", "class", "bits")).alias("centre"), F.count("*").alias("members")).where("members > 1")
+    dealt = write_once(spark, dealt.join(centres.drop("members"), "key").drop("copies"), "line-buckets")
+
+    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
+    stars = dealt.where((F.col("class") != F.col("centre.class")) & near("bits", "centre.bits")).select(F.least("class", "centre.class").alias("a"), F.greatest("class", "centre.class").alias("b"))
+    links = write_once(spark, _verified(classes, stars.distinct()), "line-links")
+    found = components(spark, links).withColumnRenamed("node", "class")
+
+    placed = write_once(spark, dealt.drop("centre").join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "line-buckets")
+    other = placed.select("key", F.col("class").alias("class2"), F.col("bits").alias("bits2"), F.col("component").alias("component2"))
+    met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") < F.col("component2")) & near("bits", "bits2"))
+    pairs = met.select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b")).distinct()
+    return components(spark, links.union(_verified(classes, pairs))).withColumnRenamed("node", "class")
+
+
+def _verified(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes of which at most a fifth of the words have to be edited."""
     side = lambda name: classes.select(F.col("class").alias(name), F.col("signs").alias(f"of_{name}"))
     met = pairs.join(side("a"), "a").join(side("b"), "b")
     allowed = F.floor((1 - SIMILARITY) * F.greatest(F.length("of_a"), F.length("of_b"))).cast("int")
@@ -82,8 +99,7 @@ def deduplicate(spark: SparkSession, documents: DataFrame, key: str = "doc_id",
     lines = write_once(spark, _lines(documents, key, text), "lines")
     classes = lines.groupBy("class").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"), F.min("bits").alias("bits"), F.min("signs").alias("signs"))
     classes = write_once(spark, classes, "line-classes")
-    groups = components(spark, _similar(classes)).withColumnRenamed("node", "class")
-    linked = classes.select("class", "first", "copies").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    linked = classes.select("class", "first", "copies").join(_groups(spark, classes), "class", "left").withColumn("component", F.coalesce("component", "class"))
     linked = write_once(spark, linked.where((F.col("copies") > 1) | F.col("component").isNotNull()), "line-groups")
     kept = linked.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("occurrences")).where("occurrences > 1")
     repeated = linked.select("class", "component").join(kept, "component").select("class", "kept")
