@@ -9,6 +9,7 @@ and the least confidence is found at which the accepted texts are right often en
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,9 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timbertrace.llm.samples import hashed_sample
+
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-SAMPLE = 6000  # labelled texts that the model is fitted on, whatever the size of the corpus
+SAMPLE = 4000  # labelled texts that the model is fitted on, whatever the size of the corpus
 EPOCHS = 4
 PART = 1 << 20
 UNDETERMINED = "und"
@@ -106,10 +109,15 @@ def least_confidence(p: np.ndarray, truth: np.ndarray, wanted: float = 0.99) ->
     return float(confidence[order[good[-1]]]) if len(good) else 1.0
 
 
+def hash_of(key: object) -> int:
+    """A number that deals keys without regard to their order."""
+    return zlib.crc32(str(key).encode())
+
+
 def train(documents: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel:
-    """Fit on `sample` labelled texts, chosen by a hash of their key."""
-    chosen = documents.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.xxhash64(key).alias("place"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = chosen.orderBy("place", "text").limit(sample).collect()
+    """Fit on about `sample` labelled texts, chosen by a hash of their key."""
+    chosen = documents.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = sorted(hashed_sample(chosen, "key", sample).collect(), key=lambda r: (hash_of(r["key"]), r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

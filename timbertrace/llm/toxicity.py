@@ -19,8 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-POSITIVES = 3000  # bounds of the texts that the model is fitted on, whatever the size of the corpus
-UNLABELLED = 6000
+from timbertrace.llm.samples import hashed_sample
+
+POSITIVES = 2500  # bounds of the texts that the model is fitted on, whatever the size of the corpus
+UNLABELLED = 5000
 LEAST_TEXTS = 10  # a word that fewer texts of the sample hold says nothing about others
 STEPS = 200
 RATE = 0.05
@@ -80,7 +82,7 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", toxic: st
     rated = labels.where(F.col(toxic).isNotNull()).agg(F.avg(F.col(toxic).cast("double"))).first()[0]
     texts = documents.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     confirmed = texts.join(labels.where(F.col(toxic) == 1).select(F.col(key).alias("key")).distinct(), "key", "left_semi")
-    pick = lambda frame, n: [r["text"] for r in frame.orderBy(F.xxhash64("key"), "text").limit(n).collect()]
+    pick = lambda frame, n: sorted(r["text"] for r in hashed_sample(frame, "key", n).select("text").collect())
     return fit(pick(confirmed, POSITIVES), pick(texts, UNLABELLED), min(max(rated or 0.0, 0.001), 0.9))
 
 
