@@ -131,7 +131,7 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text", min_cou
     texts_seen = words.where(F.col("key") == int(END.view(np.int64))).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     start = int(START >> np.uint64(32))
     totals = totals.union(spark.range(1).select(F.lit(start).cast("long"), F.lit(texts_seen).cast("long")))
-    contexts = write_once(spark, totals.join(by_context, "context", "left").select("context", "total", (1 - F.coalesce("mass", F.lit(0.0)) / F.col("total")).alias("weight")), "lm-contexts")
+    contexts = write_once(spark, totals.join(by_context, "context", "left").select("context", "total", (1 - F.coalesce(F.try_divide("mass", "total"), F.lit(0.0))).alias("weight")), "lm-contexts")
     start_weight = next((r[0] for r in contexts.where(F.col("context") == start).select("weight").collect()), 1.0)
 
     full = words.withColumn("word", top).join(by_word, "word").join(contexts.select(F.col("context").alias("word"), "weight"), "word")
