@@ -1,22 +1,12 @@
-"""Serving-database type mapping (no database is needed to check it)."""
+"""Columns as they are handed to a serving database (no database is needed to check it)."""
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
+from timbertrace.sources.jdbc import serving_columns
 
-from timbertrace.sources.jdbc import column_types, serving_type
 
-
-def test_serving_types():
-    assert serving_type(T.BooleanType()) == "BOOLEAN"
-    assert serving_type(T.IntegerType()) == "BIGINT" and serving_type(T.LongType()) == "BIGINT"
-    assert serving_type(T.DoubleType()) == "DOUBLE PRECISION"
-    assert serving_type(T.DecimalType(18, 4)) == "NUMERIC(18,4)"
-    assert serving_type(T.TimestampNTZType()) == "TIMESTAMP"
-    assert serving_type(T.DateType()) == "DATE"
-    assert serving_type(T.StringType()) == "TEXT"
-
-
-def test_column_types_option(spark):
-    df = spark.createDataFrame([], "a bigint, b decimal(8,1), c timestamp_ntz, d string")
-    assert column_types(df) == "a BIGINT, b NUMERIC(8,1), c TIMESTAMP, d TEXT"
+def test_whole_numbers_are_written_as_bigints_and_the_rest_unchanged(spark):
+    df = spark.createDataFrame([(1, 2, "a b", None, True)], "a int, bc smallint, d string, e decimal(8,1), f boolean")
+    out = serving_columns(df)
+    assert out.dtypes == [("a", "bigint"), ("bc", "bigint"), ("d", "string"), ("e", "decimal(8,1)"), ("f", "boolean")]
+    assert [tuple(r) for r in out.collect()] == [(1, 2, "a b", None, True)]

@@ -67,8 +67,7 @@ def waybill_number(prefix: str | Column, number: str | Column, suffix: str | Col
 
 def clean_comment(c: str | Column) -> Column:
     """Strips leading and trailing spaces (U+0020 only) and turns '' into NULL."""
-    stripped = F.regexp_replace(col(c), r"^ +| +\z", "")
-    return F.nullif(stripped, F.lit(""))
+    return F.nullif(F.trim(col(c)), F.lit(""))
 
 
 def whole_number_text(c: str | Column) -> Column:

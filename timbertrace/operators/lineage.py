@@ -2,7 +2,7 @@
 
 Pack B comes directly from pack A when A fed the job that produced B. Chains of
 such steps are found at job level: job J1 leads to job J2 when some pack made
-by J1 fed J2. A breadth-first search over that (much smaller) job graph gives
+by J1 fed J2. Joining the paths over that (much smaller) job graph gives
 the shortest job distance between any two jobs, and then
 
     depth(B from A) = 1 + distance(job A fed, job that made B)
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from ..session import shared_dir
 from .packs import purchased_packs
 
-MAX_ROUNDS = 10_000
-
 
 def job_edges(products: DataFrame) -> DataFrame:
     """``(src_job, dst_job)``: a pack made by ``src_job`` fed ``dst_job``."""
@@ -35,36 +33,36 @@ def job_edges(products: DataFrame) -> DataFrame:
             .distinct())
 
 
-def job_distances(products: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def job_distances(products: DataFrame) -> DataFrame:
     """Shortest job-graph distance ``(src_job, dst_job, distance)`` for every
-    reachable pair, including distance 0 from each feeding job to itself."""
+    reachable pair, including distance 0 from each feeding job to itself.
+
+    Each round joins the paths found so far with themselves, which doubles their
+    length; it ends when a round neither adds nor shortens a path."""
     shared_dir(products.sparkSession)
     edges = job_edges(products).checkpoint()
     feeding = (products.filter(F.col("processing_work_id_in").isNotNull())
                .select(F.col("processing_work_id_in").alias("src_job")).distinct())
-    found = feeding.select("src_job", F.col("src_job").alias("dst_job"),
-                           F.lit(0).alias("distance")).checkpoint()
-    frontier = found
-    for _ in range(max_rounds):
-        step = (frontier.join(edges.withColumnRenamed("src_job", "_via")
-                              .withColumnRenamed("dst_job", "_next"),
-                              F.col("dst_job") == F.col("_via"), "inner")
-                .select("src_job", F.col("_next").alias("dst_job"),
-                        (F.col("distance") + 1).alias("distance"))
-                .distinct())
-        fresh = step.join(found, ["src_job", "dst_job"], "left_anti").checkpoint()
-        if fresh.isEmpty():
-            break
-        # Every part is a checkpointed scan, so the growing union stays shallow.
-        found = found.unionByName(fresh)
-        frontier = fresh
-    return found
-
-
-def material_lineage(products: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    jobs = feeding.union(edges.select("src_job")).union(edges.select("dst_job")).distinct()
+    steps = edges.filter("src_job != dst_job").withColumn("distance", F.lit(1))
+    paths = jobs.select("src_job", F.col("src_job").alias("dst_job"), F.lit(0).alias("distance")).union(steps).checkpoint()
+    size = None
+    while True:
+        onward = paths.select(F.col("src_job").alias("dst_job"), F.col("dst_job").alias("_end"),
+                              F.col("distance").alias("_more"))
+        found = (paths.join(onward, "dst_job")
+                 .groupBy("src_job", F.col("_end").alias("dst_job"))
+                 .agg(F.min(F.col("distance") + F.col("_more")).alias("distance")).checkpoint())
+        measured = found.agg(F.count(F.lit(1)), F.sum("distance")).first()
+        if measured == size:
+            return found.join(feeding, "src_job", "left_semi")
+        paths, size = found, measured
+
+
+def material_lineage(products: DataFrame) -> DataFrame:
     """Every (product, ancestor) pair linked by one or more direct steps, with
     the shortest chain length and whether the ancestor is a purchased pack."""
-    distances = job_distances(products, max_rounds)
+    distances = job_distances(products)
     made = (products.filter(F.col("processing_work_id_out").isNotNull())
             .select(F.col("id").alias("product_id"), F.col("processing_work_id_out").alias("_made_by")))
     purchased = purchased_packs(products).select(F.col("id").alias("_pid"), F.lit(True).alias("_p"))

@@ -226,19 +226,19 @@ def supplier_lateness_quantiles(packs: DataFrame, accuracy: int = 10000) -> Data
                       F.col("_q")[1].cast("int").alias("p90_days_late"))
 
 
-def approx_free_packs_by_species(packs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct free packs per species and grade."""
+def approx_free_packs_by_species(packs: DataFrame, bits: int = 12) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct free packs per species and grade."""
     free = packs.filter(F.col("material_status") == F.lit(FREE))
     return (free.groupBy("species_name", "grade_name")
-            .agg(F.approx_count_distinct("product_id", rsd).cast("double").alias("approx_packs")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", F.lit(bits))).cast("double").alias("approx_packs")))
 
 
-def log_daily_distinct_packs_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def log_daily_distinct_packs_approx(log: DataFrame, bits: int = 12) -> DataFrame:
     """Exact log rows and estimated distinct packs per calendar day of the audit log."""
     rows = log.filter(F.col("product_id").isNotNull()).withColumn("day", F.to_date("wr_created"))
     return (rows.groupBy("day")
             .agg(F.count(F.lit(1)).alias("log_rows"),
-                 F.approx_count_distinct("product_id", rsd).cast("double").alias("approx_products")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("product_id", F.lit(bits))).cast("double").alias("approx_products")))
 
 
 __all__ = [

@@ -17,14 +17,17 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "timbertrace",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE on, no UI)."""
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+    """A session configured the way the jobs expect (UTC, AQE on, no UI).
+
+    Without ``shuffle_partitions`` a local session has 8 and a cluster keeps its own setting."""
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -1,7 +1,7 @@
 """Writing facts to a relational serving database over JDBC.
 
-Column types are mapped explicitly rather than left to the dialect, rows are
-inserted in batches, and the fact's key becomes the table's primary key.
+Whole numbers are written as bigints, the database's dialect maps the other types,
+rows are inserted in batches, and the fact's key becomes the table's primary key.
 """
 
 from __future__ import annotations
@@ -9,47 +9,31 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BATCH_SIZE = 2000
 
 
-def serving_type(dtype: T.DataType) -> str:
-    """Serving-database type of a Spark type."""
-    if isinstance(dtype, T.BooleanType):
-        return "BOOLEAN"
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return "BIGINT"
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return "DOUBLE PRECISION"
-    if isinstance(dtype, T.DecimalType):
-        return f"NUMERIC({dtype.precision},{dtype.scale})"
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return "TIMESTAMP"
-    if isinstance(dtype, T.DateType):
-        return "DATE"
-    if isinstance(dtype, T.BinaryType):
-        return "BYTEA"
-    return "TEXT"
-
-
-def column_types(df: DataFrame) -> str:
-    """The ``createTableColumnTypes`` option for ``df``."""
-    return ", ".join(f"{f.name} {serving_type(f.dataType)}" for f in df.schema.fields)
+def serving_columns(df: DataFrame) -> DataFrame:
+    """``df`` with every whole number as a bigint, so that a column keeps its type
+    when a later load holds larger numbers. The other types are the dialect's to map."""
+    narrow = (T.ByteType, T.ShortType, T.IntegerType)
+    return df.select(*[F.col(f.name).cast("bigint").alias(f.name) if isinstance(f.dataType, narrow) else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, *, primary_key: Sequence[str] = (),
                namespace: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE,
                properties: Mapping[str, str] | None = None) -> None:
-    """Replaces ``table`` with ``df``: mapped column types, batched inserts from
+    """Replaces ``table`` with ``df``: batched inserts from
     every partition in parallel, then the primary key and namespace statements
     run once over a driver-side connection."""
-    options = {"url": url, "dbtable": table, "batchsize": str(batch_size),
-               "createTableColumnTypes": column_types(df), **(properties or {})}
+    options = {"url": url, "dbtable": table, "batchsize": str(batch_size), **(properties or {})}
     spark = df.sparkSession
     if namespace:
         _execute(spark, url, properties, f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-    df.write.format("jdbc").mode("overwrite").options(**options).save()
+    serving_columns(df).write.format("jdbc").mode("overwrite").options(**options).save()
     if primary_key:
         _execute(spark, url, properties,
                  f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(primary_key)})")

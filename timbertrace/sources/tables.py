@@ -8,7 +8,6 @@ filtered, repaired or de-duplicated.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,40 +94,6 @@ def read_source(
     return conform(df, name)
 
 
-# Conformed relations already read in this process, by session, path and the
-# file's modification time and size, so an unchanged local extract is listed and
-# checked once however many jobs read it. A changed file gets a new key.
-_READ_CACHE: dict[tuple, DataFrame] = {}
-
-
-def _local_signature(path: str) -> tuple | None:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
-        return None
-    st = os.stat(local)
-    entries = [st.st_mtime_ns, st.st_size]
-    if os.path.isdir(local):
-        for entry in sorted(os.scandir(local), key=lambda e: e.name):
-            est = entry.stat()
-            entries += [entry.name, est.st_mtime_ns, est.st_size]
-    return tuple(entries)
-
-
-def read_source_cached(spark: SparkSession, name: str, location: str, *, fmt: str = "parquet",
-                       options: Mapping[str, str] | None = None) -> DataFrame:
-    """:func:`read_source`, reusing an earlier read of an unchanged local file."""
-    if fmt != "parquet" or options:
-        return read_source(spark, name, location, fmt=fmt, options=options)
-    path = f"{location.rstrip('/')}/{name}.parquet"
-    signature = _local_signature(path)
-    if signature is None:
-        return read_source(spark, name, location, fmt=fmt)
-    key = (spark.sparkContext.applicationId, path, signature)
-    if key not in _READ_CACHE:
-        _READ_CACHE[key] = read_source(spark, name, location, fmt=fmt)
-    return _READ_CACHE[key]
-
-
 class Sources(dict):
     """The source relations of one extract, by name, read lazily and once."""
 
@@ -146,7 +111,7 @@ class Sources(dict):
     def __missing__(self, name: str) -> DataFrame:
         if name not in SOURCE_SCHEMAS:
             raise KeyError(name)
-        df = read_source_cached(self.spark, name, self.location, fmt=self.fmt,
+        df = read_source(self.spark, name, self.location, fmt=self.fmt,
                                 options=self.options)
         self[name] = df
         return df
