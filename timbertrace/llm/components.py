@@ -32,3 +32,14 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         if roles.groupBy("node").count().where("count > 1").isEmpty():  # only stars are left
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def apart_from_largest(members: DataFrame, bucket: str) -> DataFrame:
+    """The members that are not in their bucket's largest component.
+
+    Compared with all members, they yield every pair of a bucket that is not connected yet, and a
+    large group that is already one component is never compared with itself.
+    """
+    sizes = members.groupBy(bucket, "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy(bucket).agg(F.max(F.struct("size", "component"))["component"].alias("largest"))
+    return members.join(largest, bucket).where("component != largest").drop("largest")

@@ -9,7 +9,9 @@ are compared with one centre only, a star instead of all pairs, and every candid
 on the full sets. Shingles that no other candidate has bound how alike two sets can be, which rules
 out most pairs of strongly edited copies before that. Two members of a bucket that both stand apart from its centre can still be
 alike, so further stars follow with other centres, and at last the pairs of those that are still
-unconnected. Pairs within one component are never compared.
+unconnected. Pairs within one component are never compared. Before those last pairs are formed, an
+odd sketch (which of 512 cells hold an odd number of shingles) gives a lower bound of how many
+shingles only one of two sets has; it rules out pairs that cannot be alike and no others.
 """
 
 from __future__ import annotations
@@ -21,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbertrace.llm.components import components
+from timbertrace.llm.components import apart_from_largest, components
 from timbertrace.llm.shared_files import write_once
 from timbertrace.llm.text_arrays import hashed_words, mix, text_blocks
 
 
+SKETCH_LONGS = 8
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """What counts as alike, and how candidates are sought."""
@@ -66,6 +71,13 @@ def signature(shingles: np.ndarray, bins: int) -> np.ndarray:
     return values
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each cell that an odd number of shingles fall into, as SKETCH_LONGS longs."""
+    cells = SKETCH_LONGS * 64
+    at = (mix(shingles) % np.uint64(cells)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=cells) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signed(documents: DataFrame, key: str, text: str, rule: NearDuplicates) -> DataFrame:
     """n_shingles, two sums that are equal for equal sets, and the bucket keys of each text."""
     factors = mix(np.arange(1, rule.rows + 1, dtype=np.uint64)) | np.uint64(1)
@@ -97,16 +109,21 @@ def _signed(documents: DataFrame, key: str, text: str, rule: NearDuplicates) ->
 
 
 def _sets(documents: DataFrame, key: str, text: str, rule: NearDuplicates) -> DataFrame:
+    """The full shingle set of each text, and its odd sketch."""
+
     def sets(batches):
         for batch in batches:
             for row, data, offsets in text_blocks(batch.column(1)):
                 words, firsts = hashed_words(data, offsets)
-                found = [shingle_set(words[a:b], rule.shingle).view(np.int64) for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist())]
+                found = [shingle_set(words[a:b], rule.shingle) for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist())]
                 ends = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["id", "shingles"])
+                shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found).view(np.int64)))
+                starts = np.arange(len(found) + 1, dtype=np.int32) * SKETCH_LONGS
+                sketches = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([odd_sketch(f) for f in found])))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), shingles, sketches], ["id", "shingles", "sketch"])
 
     texts = documents.select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    return texts.mapInArrow(sets, "id long, shingles array<long>")
+    return texts.mapInArrow(sets, "id long, shingles array<long>, sketch array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: NearDuplicates) -> DataFrame:
@@ -137,8 +154,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, rule: NearDuplica
     alone = owners.where("sets = 1").groupBy("id").agg(F.count("*").alias("alone"))
     rows = write_once(spark, rows.join(alone, "id", "left").select("bucket", "id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")), "buckets")
 
-    links = spark.createDataFrame([], "a long, b long")
-    tried = links
+    tried = spark.createDataFrame([], "a long, b long")
     found = spark.createDataFrame([], "node long, component long")
     for star in range(rule.stars + 1):
         placed = rows.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -152,16 +168,17 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, rule: NearDuplica
             met = placed.select("id", "n", "common", "component", F.col("centre.id").alias("id2"), F.col("centre.n").alias("n2"), F.col("centre.common").alias("common2"), F.col("centre.component").alias("component2"))
             met = met.where(_may_be_alike(rule) & (F.col("component") != F.col("component2")))
         else:
-            others = placed.select("bucket", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("common").alias("common2"), F.col("component").alias("component2"))
-            met = placed.join(others, (placed["bucket"] == others["bucket"]) & (F.col("component") < F.col("component2")) & _may_be_alike(rule))
+            placed = write_once(spark, placed.drop("centre").join(sets.select("id", "sketch"), "id"), "sketched")
+            columns = ["id", "n", "common", "component", "sketch"]
+            others = apart_from_largest(placed, "bucket").select("bucket", *[F.col(c).alias(f"{c}2") for c in columns])
+            met = placed.join(others, (placed["bucket"] == others["bucket"]) & (F.col("component") != F.col("component2")) & _may_be_alike(rule) & _sketches_allow(rule))
         pairs = met.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
         pairs = write_once(spark, pairs, "pairs")
         tried = tried.union(pairs)
         confirmed = write_once(spark, _confirmed(pairs, sets, rule), "confirmed")
         if confirmed.isEmpty():
             continue
-        links = links.union(confirmed)
-        found = write_once(spark, components(spark, links), "components")
+        found = write_once(spark, components(spark, found.union(confirmed).toDF("a", "b")), "components")
     joined = signed.drop("keys").join(classes.select(*same, F.col("id").alias("node")), same, "left").join(found, "node", "left")
     component = F.coalesce("component", "node", "id")
     return joined.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
@@ -171,3 +188,9 @@ def _may_be_alike(rule: NearDuplicates) -> Column:
     """Whether two sets can be alike if they share all that either has in common with any other."""
     shared = F.least("common", "common2")
     return 100 * shared >= rule.percent * (F.col("n") + F.col("n2") - shared)
+
+
+def _sketches_allow(rule: NearDuplicates) -> Column:
+    """Whether two sets can be alike by the number of shingles that at least one of them lacks."""
+    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch2")[i])) for i in range(SKETCH_LONGS))
+    return (100 + rule.percent) * apart <= (100 - rule.percent) * (F.col("n") + F.col("n2"))
