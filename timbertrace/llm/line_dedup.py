@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbertrace.llm.components import components
+from timbertrace.llm.components import apart_from_largest, components
 from timbertrace.llm.shared_files import write_once
 
 LEAST_WORDS = 10
@@ -73,13 +73,13 @@ def _groups(spark: SparkSession, classes: DataFrame) -> DataFrame:
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
     stars = dealt.where((F.col("class") != F.col("centre.class")) & near("bits", "centre.bits")).select(F.least("class", "centre.class").alias("a"), F.greatest("class", "centre.class").alias("b"))
     links = write_once(spark, _verified(classes, stars.distinct()), "line-links")
-    found = components(spark, links).withColumnRenamed("node", "class")
+    found = components(spark, links)
 
-    placed = write_once(spark, dealt.drop("centre").join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "line-buckets")
-    other = placed.select("key", F.col("class").alias("class2"), F.col("bits").alias("bits2"), F.col("component").alias("component2"))
-    met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") < F.col("component2")) & near("bits", "bits2"))
+    placed = write_once(spark, dealt.drop("centre").join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")), "line-buckets")
+    other = apart_from_largest(placed, "key").select("key", F.col("class").alias("class2"), F.col("bits").alias("bits2"), F.col("component").alias("component2"))
+    met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") != F.col("component2")) & near("bits", "bits2"))
     pairs = met.select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b")).distinct()
-    return components(spark, links.union(_verified(classes, pairs))).withColumnRenamed("node", "class")
+    return components(spark, found.union(_verified(classes, pairs)).toDF("a", "b")).withColumnRenamed("node", "class")
 
 
 def _verified(classes: DataFrame, pairs: DataFrame) -> DataFrame:
