@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from timbertrace.llm import (bpe, embedding_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, packing,
+from timbertrace.llm import (bpe, components, embedding_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, packing,
                              quality_rules, sharding, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,6 +99,20 @@ def test_first_of_equal_and_edited_lines_stays(spark):
     assert [(r["text"], r["removed_lines"]) for r in out] == [(rows[0][1], 0), (f"short\n{other}", 1), ("", 1), (None, 0), ("", 0)]
 
 
+def test_odd_sketches_never_differ_in_more_than_the_sets_do():
+    rng = np.random.default_rng(3)
+    for common, own, other in ((0, 1, 0), (100, 0, 0), (100, 12, 9), (3000, 400, 500)):
+        values = rng.integers(0, 1 << 63, common + own + other, dtype=np.uint64)
+        a, b = values[: common + own], np.concatenate([values[:common], values[common + own :]])
+        apart = sum(int(x).bit_count() for x in (minhash_dedup.odd_sketch(a) ^ minhash_dedup.odd_sketch(b)).view(np.uint64))
+        assert apart <= own + other and (own + other > 30 or apart >= (own + other) / 2)
+
+
+def test_only_members_outside_the_largest_component_are_compared(spark):
+    members = spark.createDataFrame([(1, 10, 5), (1, 11, 5), (1, 12, 7), (2, 13, 5), (2, 14, 8), (2, 15, 8)], "bucket int, id int, component int")
+    assert sorted(r["id"] for r in components.apart_from_largest(members, "bucket").collect()) == [12, 13]
+
+
 def test_near_duplicates_equal_brute_force(spark, documents):
     def shingles(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
