@@ -73,18 +73,14 @@ def refresh_table(store: MartStore, name: str, sources: Sources, *, as_of=None,
                   loaded_at: str | datetime | Column) -> Outcome:
     """Builds, stamps and key-checks one fact and replaces it when its key holds.
 
-    The fact is computed once, into a staged version; the key check then reads
-    only the key columns of the staged files. A failing check removes the staged
-    version this run wrote, so the stored table and its folder stay as they were.
+    The key columns are checked before anything is written. That reads only the
+    relations behind them, and with a broken key the stored table stays as it was.
     """
     fact = stamp_load(build_fact(name, sources, as_of), loaded_at)
-    version = store.stage(name, fact)
-    rows, bad = key_check_counts(store.staged(name, version), KEYS[name])
+    rows, bad = key_check_counts(fact, KEYS[name])
     written = bad == 0
     if written:
-        store.commit(name, version)
-    else:
-        store.discard(name, version)
+        store.commit(name, store.stage(name, fact))
     return Outcome(name, rows, len(fact.columns), bad, written)
 
 
