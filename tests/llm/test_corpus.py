@@ -82,15 +82,6 @@ def test_automaton_is_minimal_and_holds_its_words():
     assert len(arcs) == 7
 
 
-def test_simhash_is_the_majority_of_the_bits(spark):
-    rng = random.Random(2)
-    rows = [(i, [rng.getrandbits(64) - (1 << 63) for _ in range(n)]) for i, n in enumerate((1, 2, 127, 128, 300, 33000))]
-    frame = spark.createDataFrame(rows, "i int, h array<long>")
-    for row in frame.selectExpr("h", "size(h) n").select("h", line_dedup.simhash(frame["h"], quality_rules.F.col("n")).alias("s")).collect():
-        wanted = sum(1 << b for b in range(64) if 2 * sum((h >> b) & 1 for h in row["h"]) > len(row["h"]))
-        assert row["s"] % (1 << 64) == wanted
-
-
 def test_first_of_equal_and_edited_lines_stays(spark):
     line = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     other = " ".join(f"else{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
@@ -99,6 +90,18 @@ def test_first_of_equal_and_edited_lines_stays(spark):
     assert [(r["text"], r["removed_lines"]) for r in out] == [(rows[0][1], 0), (f"short\n{other}", 1), ("", 1), (None, 0), ("", 0)]
 
 
+@pytest.mark.parametrize("length", [12, 23, 54, 104])
+def test_lines_with_up_to_a_fifth_of_their_words_replaced_are_found(spark, length):
+    rng = random.Random(length)
+    rows = []
+    for i in range(60):
+        words = [f"v{rng.randrange(3000)}" for _ in range(length)]
+        changed = set(rng.sample(range(length), 1 + i % (length // 5)))
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(f"new{k}" if k in changed else w for k, w in enumerate(words)))]
+    out = line_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in out} == {i: i % 2 for i, _ in rows}
+
+
 def test_odd_sketches_never_differ_in_more_than_the_sets_do():
     rng = np.random.default_rng(3)
     for common, own, other in ((0, 1, 0), (100, 0, 0), (100, 12, 9), (3000, 400, 500)):

@@ -1,83 +1,82 @@
 """Removal of lines that occur before, in the same or in slightly different words.
 
-Lines are normalised, equal ones are one class, and each class gets a SimHash of its words. Two
-hashes that differ in at most three of 64 bits agree in two of five blocks, so classes are joined
-on each pair of blocks, and the candidates' edit similarity, counted in words, is verified. Of each connected group
-of lines the first occurrence stays, by document and place. Short lines, such as headings, repeat
-by nature and are left alone. All of it is made of DataFrame expressions.
+Lines are normalised to their words, and equal ones are one class. Two classes are alike if at most
+a fifth of the longer one's words have to be edited. An edit changes two pairs of neighbouring words
+at most, so if all pairs of words are put in one order, like classes share one among the first few of
+each. Classes are joined on these, and the edits of the candidates are counted. Longer pairs of words
+come first, as they are rarer; the order has no effect on the result.
+
+Of each connected group of lines the first occurrence stays, by document and place. Short
+lines, such as headings, repeat by nature and are left alone. All of it is made of DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timbertrace.llm.components import apart_from_largest, components
 from timbertrace.llm.shared_files import write_once
 
-LEAST_WORDS = 10
-SIMILARITY = 0.8
-DISTANCE = 3
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit and width
-NOT_A_WORD = "[^\\p{L}\\p{N}]+"
+LEAST_WORDS = 10  # of lines that are compared with edited ones
+EDITED = 5  # one word of so many may be edited
+NOT_A_WORD = "[^\\p{L}\\p{M}\\p{N}]+"
 
 
-def simhash(hashes: Column, words: Column) -> Column:
-    """The bits that are set in more than half of a line's word hashes.
+def _first_pairs(words: Column, n: Column) -> Column:
+    """The first pairs of neighbouring words, by length and hash, of which like lines share one.
 
-    A long's lanes count several bits at once. Lines of more words than a narrow lane can count
-    get wider lanes, with the same result.
+    A line of n words differs from a like one in n / 4 edits at most, as that one may be longer.
     """
 
-    def counted(width: int) -> Column:
-        lanes = sum(1 << at for at in range(0, 64, width))
-        ones = F.lit(lanes)
-        start = F.struct(*[F.lit(0).cast("long").alias(f"c{j}") for j in range(width)])
-        add = lambda s, h: F.struct(*[(s[f"c{j}"] + F.shiftrightunsigned(h, j).bitwiseAND(ones)).alias(f"c{j}") for j in range(width)])
-        top = F.lit((lanes << (width - 1)) - (1 << 64))
-        # What takes a lane of more than half the words to its top bit. The sign bit is flipped
-        # before the sum and after it, as a sum beyond it would be an overflow.
-        sign = F.lit(-(1 << 63))
-        short = (F.greatest((1 << (width - 1)) - 1 - F.floor(words / 2), F.lit(0)).cast("long") * ones).bitwiseXOR(sign)
-        most = lambda s: reduce(Column.bitwiseOR, [F.shiftrightunsigned((s[f"c{j}"] + short).bitwiseXOR(sign).bitwiseAND(top), width - 1 - j) for j in range(width)])
-        return F.aggregate(hashes, start, add, most)
+    def ranked(word: Column, i: Column) -> Column:
+        after = F.get(words, i + 1)
+        length = F.least(F.octet_length(word) + F.octet_length(after), F.lit(63))
+        return F.shiftleft((63 - length).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, after), 7))
 
-    return F.when(words < 1 << 7, counted(8)).when(words < 1 << 15, counted(16)).otherwise(counted(32))
+    pairs = F.slice(F.transform(words, ranked), 1, n - 1)
+    return F.slice(F.sort_array(pairs), 1, 2 * F.floor(n / (EDITED - 1)).cast("int") + 1)
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Each line with enough words: its place, its class, its SimHash and a sign for each word."""
-    lines = documents.select(F.col(key).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content"))
+    """Each line with words: its place, class and number of words, a sign for each word, and, if it
+    is long enough, its first pairs of words and the parities of its words' numbers in 64 parts."""
+    lines = documents.select(F.col(key).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content")).where(F.col("content").rlike("[\\p{L}\\p{N}]"))
     words = F.array_remove(F.split(F.lower("content"), NOT_A_WORD), "")
-    lines = lines.select("id", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    lines = lines.withColumn("n", F.size("hashes")).where(F.col("n") >= LEAST_WORDS)
+    lines = lines.select("id", "line", words.alias("words")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("n", F.size("words")).where(F.col("n") >= LEAST_WORDS)
     signs = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(94)) + 33)), "")
-    return lines.select("id", "line", F.xxhash64("hashes").alias("class"), simhash(F.col("hashes"), F.col("n")).alias("bits"), signs.alias("signs"))
+    odd = F.aggregate("hashes", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int"))))
+    long = F.col("n") >= LEAST_WORDS
+    return lines.select("id", "line", F.xxhash64("hashes").alias("class"), "n", F.when(long, signs).alias("signs"), F.when(long, odd).alias("odd"), F.when(long, _first_pairs(F.col("words"), F.col("n"))).alias("pairs"))
+
+
+def _near(a: str, b: str) -> Column:
+    """False only for classes that are not alike: an edit changes two parities and the length by one at most."""
+    longer = F.greatest(f"{a}.n", f"{b}.n")
+    edits = F.greatest(F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")), F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd"))) / 2)
+    return edits * EDITED <= longer
 
 
-def _groups(spark: SparkSession, classes: DataFrame) -> DataFrame:
+def _groups(spark: SparkSession, lines: DataFrame, classes: DataFrame) -> DataFrame:
     """The connected groups of classes whose words are alike in their order, as class and component.
 
-    In each bucket the classes are first compared with the most frequent one only. Its edited
-    copies are one group then, and pairs are formed only of classes that are not yet connected.
+    Of the classes that share a pair of words, all are first compared with the most frequent one only.
+    Its edited copies are one group then, and pairs are formed only of classes that are not yet connected.
     """
-    part = lambda first, width: F.shiftrightunsigned("bits", first).bitwiseAND((1 << width) - 1)
-    keys = [F.shiftleft(part(*a), 13).bitwiseOR(part(*b)).bitwiseOR(F.lit(i << 26)) for i, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    dealt = classes.select("class", "bits", "copies", F.explode(F.array(*keys)).alias("key"))
-    centres = dealt.groupBy("key").agg(F.max(F.struct("copies", "class", "bits")).alias("centre"), F.count("*").alias("members")).where("members > 1")
-    dealt = write_once(spark, dealt.join(centres.drop("members"), "key").drop("copies"), "line-buckets")
-
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= DISTANCE
-    stars = dealt.where((F.col("class") != F.col("centre.class")) & near("bits", "centre.bits")).select(F.least("class", "centre.class").alias("a"), F.greatest("class", "centre.class").alias("b"))
+    dealt = lines.select("class", F.struct("n", "odd").alias("own"), F.explode("pairs").alias("key")).repartition("key")
+    dealt = dealt.groupBy("key", "class").agg(F.first("own").alias("own"), F.count("*").alias("copies"))
+    bucket = Window.partitionBy("key")
+    centre = F.max(F.struct("copies", "class", "own")).over(bucket).alias("centre")
+    dealt = dealt.select("key", "class", "own", centre, F.count("*").over(bucket).alias("members")).where("members > 1").drop("members")
+    dealt = write_once(spark, dealt, "line-buckets")
+
+    stars = dealt.where((F.col("class") != F.col("centre.class")) & _near("own", "centre.own")).select(F.least("class", "centre.class").alias("a"), F.greatest("class", "centre.class").alias("b"))
     links = write_once(spark, _verified(classes, stars.distinct()), "line-links")
     found = components(spark, links)
 
     placed = write_once(spark, dealt.drop("centre").join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")), "line-buckets")
-    other = apart_from_largest(placed, "key").select("key", F.col("class").alias("class2"), F.col("bits").alias("bits2"), F.col("component").alias("component2"))
-    met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") != F.col("component2")) & near("bits", "bits2"))
+    other = apart_from_largest(placed, "key").select("key", F.col("class").alias("class2"), F.col("own").alias("own2"), F.col("component").alias("component2"))
+    met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") != F.col("component2")) & _near("own", "own2"))
     pairs = met.select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b")).distinct()
     return components(spark, found.union(_verified(classes, pairs)).toDF("a", "b")).withColumnRenamed("node", "class")
 
@@ -86,7 +85,7 @@ def _verified(classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes of which at most a fifth of the words have to be edited."""
     side = lambda name: classes.select(F.col("class").alias(name), F.col("signs").alias(f"of_{name}"))
     met = pairs.join(side("a"), "a").join(side("b"), "b")
-    allowed = F.floor((1 - SIMILARITY) * F.greatest(F.length("of_a"), F.length("of_b"))).cast("int")
+    allowed = F.floor((1 - 0.8) * F.greatest(F.length("of_a"), F.length("of_b"))).cast("int")
     return met.withColumn("allowed", allowed).where(F.expr("levenshtein(of_a, of_b, allowed) >= 0")).select("a", "b")
 
 
@@ -97,9 +96,9 @@ def deduplicate(spark: SparkSession, documents: DataFrame, key: str = "doc_id",
     null text stays null.
     """
     lines = write_once(spark, _lines(documents, key, text), "lines")
-    classes = lines.groupBy("class").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"), F.min("bits").alias("bits"), F.min("signs").alias("signs"))
+    classes = lines.groupBy("class").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"), F.min("signs").alias("signs"))
     classes = write_once(spark, classes, "line-classes")
-    linked = classes.select("class", "first", "copies").join(_groups(spark, classes), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    linked = classes.select("class", "first", "copies").join(_groups(spark, lines, classes), "class", "left").withColumn("component", F.coalesce("component", "class"))
     linked = write_once(spark, linked.where((F.col("copies") > 1) | F.col("component").isNotNull()), "line-groups")
     kept = linked.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("occurrences")).where("occurrences > 1")
     repeated = linked.select("class", "component").join(kept, "component").select("class", "kept")
