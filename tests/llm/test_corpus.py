@@ -87,7 +87,7 @@ def test_first_of_equal_and_edited_lines_stays(spark):
     other = " ".join(f"else{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     rows = [(1, f"short\n{line}"), (2, f"short\n{line.upper()}!\n{other}"), (3, other), (4, None), (5, "")]
     out = line_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [(r["text"], r["removed_lines"]) for r in out] == [(rows[0][1], 0), (f"short\n{other}", 1), ("", 1), (None, 0), ("", 0)]
+    assert [(r["text"], r["removed_lines"]) for r in out] == [(rows[0][1], 0), (other, 2), ("", 1), (None, 0), ("", 0)]
 
 
 @pytest.mark.parametrize("length", [12, 23, 54, 104])
@@ -102,6 +102,13 @@ def test_lines_with_up_to_a_fifth_of_their_words_replaced_are_found(spark, lengt
     assert {r["doc_id"]: r["removed_lines"] for r in out} == {i: i % 2 for i, _ in rows}
 
 
+def test_short_lines_go_if_they_repeat_and_letters_count_as_words_without_spaces(spark):
+    unspaced = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少"
+    rows = [(1, f"Read more\n\n---\n{unspaced}"), (2, f"Read more\n\n---\nRead less\n{unspaced.replace('鸟', '鸡')}")]
+    out = line_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["text"] for r in out] == [rows[0][1], "\n---\nRead less"]
+
+
 def test_odd_sketches_never_differ_in_more_than_the_sets_do():
     rng = np.random.default_rng(3)
     for common, own, other in ((0, 1, 0), (100, 0, 0), (100, 12, 9), (3000, 400, 500)):

@@ -6,8 +6,9 @@ at most, so if all pairs of words are put in one order, like classes share one a
 each. Classes are joined on these, and the edits of the candidates are counted. Longer pairs of words
 come first, as they are rarer; the order has no effect on the result.
 
-Of each connected group of lines the first occurrence stays, by document and place. Short
-lines, such as headings, repeat by nature and are left alone. All of it is made of DataFrame expressions.
+Of each connected group of lines the first occurrence stays, by document and place. Lines of few
+words, such as headings, are removed only if all their words repeat. Lines without a letter or digit,
+such as blank ones and rulers, part the text and stay. All of it is made of DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from timbertrace.llm.shared_files import write_once
 LEAST_WORDS = 10  # of lines that are compared with edited ones
 EDITED = 5  # one word of so many may be edited
 NOT_A_WORD = "[^\\p{L}\\p{M}\\p{N}]+"
+UNSPACED = "([\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]\\p{M}*)"  # each letter counts as a word
 
 
 def _first_pairs(words: Column, n: Column) -> Column:
@@ -42,8 +44,8 @@ def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Each line with words: its place, class and number of words, a sign for each word, and, if it
     is long enough, its first pairs of words and the parities of its words' numbers in 64 parts."""
     lines = documents.select(F.col(key).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content")).where(F.col("content").rlike("[\\p{L}\\p{N}]"))
-    words = F.array_remove(F.split(F.lower("content"), NOT_A_WORD), "")
-    lines = lines.select("id", "line", words.alias("words")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("n", F.size("words")).where(F.col("n") >= LEAST_WORDS)
+    words = F.array_remove(F.split(F.regexp_replace(F.lower("content"), UNSPACED, " $1 "), NOT_A_WORD), "")
+    lines = lines.select("id", "line", words.alias("words")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("n", F.size("words"))
     signs = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(94)) + 33)), "")
     odd = F.aggregate("hashes", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int"))))
     long = F.col("n") >= LEAST_WORDS
