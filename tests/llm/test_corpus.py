@@ -109,6 +109,15 @@ def test_short_lines_go_if_they_repeat_and_letters_count_as_words_without_spaces
     assert [r["text"] for r in out] == [rows[0][1], "\n---\nRead less"]
 
 
+def test_lines_with_exactly_a_fifth_of_their_words_replaced_are_found(spark):
+    rows = []
+    for n in (10, 15, 20, 35):
+        words = [f"of{n}x{k}" for k in range(n)]
+        rows += [(n, " ".join(words)), (n + 1, " ".join(["other"] * (n // 5) + words[n // 5 :]))]
+    out = line_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in out} == {i: i % 5 for i, _ in rows}
+
+
 def test_odd_sketches_never_differ_in_more_than_the_sets_do():
     rng = np.random.default_rng(3)
     for common, own, other in ((0, 1, 0), (100, 0, 0), (100, 12, 9), (3000, 400, 500)):

@@ -87,7 +87,7 @@ def _verified(classes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes of which at most a fifth of the words have to be edited."""
     side = lambda name: classes.select(F.col("class").alias(name), F.col("signs").alias(f"of_{name}"))
     met = pairs.join(side("a"), "a").join(side("b"), "b")
-    allowed = F.floor((1 - 0.8) * F.greatest(F.length("of_a"), F.length("of_b"))).cast("int")
+    allowed = F.floor(F.greatest(F.length("of_a"), F.length("of_b")) / EDITED).cast("int")
     return met.withColumn("allowed", allowed).where(F.expr("levenshtein(of_a, of_b, allowed) >= 0")).select("a", "b")
 
 
