@@ -182,6 +182,12 @@ def test_model_sums_to_one_and_beats_plain_counts(spark):
     assert all(r["score"] < 0 for r in lm_scoring.score(after.union(alone), model).collect())
 
 
+def test_pairs_of_words_seen_once_are_known(spark):
+    docs = spark.createDataFrame([(i, f"a{i} b{i}") for i in range(20)], "doc_id long, text string")
+    seen, new = lm_scoring.score(spark.createDataFrame([(0, "a1 b1"), (1, "a1 b2")], docs.schema), lm_scoring.train(spark, docs)).orderBy("doc_id").collect()
+    assert seen["score"] > new["score"] + 0.3
+
+
 def test_packing_fills_bins_without_overlap():
     rng = random.Random(4)
     lengths = [rng.randint(1, 100) for _ in range(3000)]

@@ -98,7 +98,7 @@ class KneserNeyModel:
     start_weight: float
 
 
-def train(spark: SparkSession, documents: DataFrame, text: str = "text", min_count: int = 2) -> KneserNeyModel:
+def train(spark: SparkSession, documents: DataFrame, text: str = "text", min_count: int = 1) -> KneserNeyModel:
     """Count all texts' n-grams in Spark and write the model's arrays to the shared folder."""
     texts = documents.select(F.coalesce(text, F.lit("")).alias("text"))
     words = write_once(spark, texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "lm-words")
