@@ -158,6 +158,12 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in out} == {i: (counts[i], c) for i, c in wanted.items()}
 
 
+def test_a_group_that_fits_into_a_shard_stays_whole(spark):
+    rows = [(i, i % 4 if i < 900 else None) for i in range(2400)]  # four groups of three quarters of a shard
+    out = sharding.balanced_shards(spark, spark.createDataFrame(rows, "id long, link long"), 8).collect()
+    assert len({(r["id"] % 4, r["shard"]) for r in out if r["id"] < 900}) == 4
+
+
 def test_shards_are_even_and_keep_links_together(spark):
     rows = [(i, i % 40 if i < 200 else 7 if i < 500 else None) for i in range(1500)]
     out = sharding.balanced_shards(spark, spark.createDataFrame(rows, "id long, link long"), 5).collect()

@@ -6,7 +6,8 @@ quotas: what a shard takes in it gives back, first in members bound for elsewher
 documents without a link, which may stand anywhere. The counts of the shards therefore never
 change, and each move brings its group closer together, so the rounds come to an end.
 
-A group larger than half a shard is split into parts that each vote for themselves.
+A group larger than half a shard that fits into one starts whole, in a shard that no other such
+group has. One larger than a shard is split into parts that each vote for themselves.
 """
 
 from __future__ import annotations
@@ -73,11 +74,18 @@ def balanced_shards(spark: SparkSession, documents: DataFrame, shards: int) -> D
     buckets = max(16, total // BUCKET_ROWS)
     part_size = max(1, total // shards // 2)
     groups = documents.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / part_size))
-    linked = documents.join(groups, "link", "left").select("id", F.when(F.col("members") > 1, F.xxhash64("link", part)).alias("link"), F.lit(0).alias("all"))
-    linked = write_once(spark, linked, "grouped")
-    placed = numbered(linked, ["all"], buckets).select("id", "link", (F.col("rank") % shards).cast("int").alias("shard"))
-    placed = write_once(spark, placed, "shards")
+    parts = F.when(F.col("members") > total // shards, F.ceil(F.col("members") / part_size)).otherwise(1)
+    part = F.pmod(F.xxhash64("id"), parts)
+    linked = documents.join(groups, "link", "left").select("id", F.when(F.col("members") > 1, F.xxhash64("link", part)).alias("link"))
+    large = groups.where((F.col("members") > part_size) & (F.col("members") <= total // shards)).orderBy(F.desc("members"), "link").limit(shards)
+    large = large.select(F.xxhash64("link", F.lit(0).cast("long")).alias("link"), "members").collect()  # one for each shard at most
+    homes = F.broadcast(spark.createDataFrame([(row["link"], i) for i, row in enumerate(large)], "link long, home int"))
+    linked = write_once(spark, linked.join(homes, "link", "left").select("id", "link", F.coalesce("home", F.lit(-1)).alias("home")), "grouped")
+    room = [total // shards + (i < total % shards) - (large[i]["members"] if i < len(large) else 0) for i in range(shards)]
+    ends = F.array(*[F.lit(int(end)).cast("long") for end in np.cumsum(room)[:-1]]).cast("array<long>")
+    ranked = numbered(linked, ["home"], buckets)
+    dealt = F.size(F.filter(ends, lambda end: end <= ranked["rank"]))
+    placed = write_once(spark, ranked.select("id", "link", F.when(F.col("home") >= 0, F.col("home")).otherwise(dealt).alias("shard")), "shards")
     while True:
         votes = placed.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
         chosen = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"].alias("target"))
