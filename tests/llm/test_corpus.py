@@ -158,6 +158,18 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in out} == {i: (counts[i], c) for i, c in wanted.items()}
 
 
+def test_passes_go_on_where_vectors_lie_close_together(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 2)
+    rng = np.random.default_rng(6)
+    base = 2 * np.ones(32) + rng.normal(size=(1500, 32))
+    vectors = np.concatenate([base, base + rng.normal(scale=0.2, size=base.shape)])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    out = embedding_dedup.near_duplicates(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.98).sum() - len(unit)
+    assert wanted > 2000 and sum(r["n_links"] for r in out) >= 0.99 * wanted
+
+
 def test_a_group_that_fits_into_a_shard_stays_whole(spark):
     rows = [(i, i % 4 if i < 900 else None) for i in range(2400)]  # four groups of three quarters of a shard
     out = sharding.balanced_shards(spark, spark.createDataFrame(rows, "id long, link long"), 8).collect()

@@ -3,7 +3,8 @@
 In each pass a vector's key is the string of its signs along random directions. The distinct
 vectors are sorted by label and key, and each is compared with a bounded number of its
 followers; like vectors differ in few signs and so stand close together in one pass or another.
-The pairs found in all passes are united into components. Inside a component, which may be wider
+The pairs found are united into components, and passes along new directions follow until several in
+a row join no components: the closer a label's vectors lie, the more passes it takes. Inside a component, which may be wider
 than any window, the links of each vector are then counted in full, block against block.
 
 Cosines are taken in double precision. A vector that is null or zero, or holds a null, an infinite
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from timbertrace.llm.components import components
 from timbertrace.llm.shared_files import write_once
 
-PASSES = 12
+PASSES = 6  # at a time; the search ends when so many in a row join no more groups
 SIGNS = 48
 WINDOW = 48
 BLOCK = 4096  # vectors that one task compares with their followers
@@ -36,13 +37,13 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _keys(classes: DataFrame) -> DataFrame:
-    """A row for each vector and pass, with the vector's key in that pass."""
+def _keys(classes: DataFrame, turns: int) -> DataFrame:
+    """A row for each vector and pass, with the vector's key in that pass; `turns` passes went before."""
 
     def keyed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for width, same in frame.groupby(frame["vector"].map(len)):
-                planes = np.random.default_rng(width).normal(size=(width, PASSES * SIGNS))
+                planes = np.random.default_rng([width, turns]).normal(size=(width, PASSES * SIGNS))
                 signs = (unit(same["vector"]) @ planes > 0).reshape(len(same), PASSES, SIGNS)
                 keys = signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
                 for number in range(PASSES):
@@ -84,6 +85,21 @@ def _windows(spark: SparkSession, keyed: DataFrame, least: float) -> DataFrame:
     return rows.groupBy("block").applyInPandas(compared, "a long, b long").distinct()
 
 
+def _components(spark: SparkSession, classes: DataFrame, least: float) -> DataFrame:
+    """The groups of vectors that are linked, as node and component."""
+    found, turns = spark.createDataFrame([], "node long, component long"), 0
+    while True:
+        pairs = _windows(spark, _keys(classes, turns), least)
+        for end in ("a", "b"):
+            pairs = pairs.join(found.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+        joining = pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+        joining = write_once(spark, joining, "vector-pairs")
+        if joining.isEmpty():
+            return found
+        found = write_once(spark, components(spark, found.toDF("a", "b").union(joining)), "components")
+        turns += PASSES
+
+
 def _counted(spark: SparkSession, members: DataFrame, least: float) -> DataFrame:
     """The number of vectors linked with each member of a component; members stand for `copies` equal ones."""
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
@@ -118,8 +134,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, least: float = 0.98
     rows = rows.withColumn("sound", F.coalesce(sound & F.col("label").isNotNull(), F.lit(False)))
     good = rows.where("sound").withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))
     classes = write_once(spark, good.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
-    pairs = write_once(spark, _windows(spark, _keys(classes), least), "vector-pairs")
-    found = write_once(spark, components(spark, pairs), "components")
+    found = _components(spark, classes, least)
     members = classes.join(found.withColumnRenamed("node", "id"), "id")
     links = write_once(spark, _counted(spark, members, least), "vector-links")
     classes = classes.join(found.withColumnRenamed("node", "id"), "id", "left").join(links, "id", "left")
