@@ -206,6 +206,11 @@ def test_pairs_of_words_seen_once_are_known(spark):
     assert seen["score"] > new["score"] + 0.3
 
 
+def test_rare_languages_are_learned(spark):
+    rows = spark.range(200_000).selectExpr("id doc_id", "if(id % 10000 = 7, concat('žluťoučký kůň ', id), concat('plain horse ', id)) text", "if(id % 10000 = 7, 'cs', 'en') lang")
+    assert language_id.train(rows).predict("žluťoučký kůň")[0] == "cs"
+
+
 def test_packing_fills_bins_without_overlap():
     rng = random.Random(4)
     lengths = [rng.randint(1, 100) for _ in range(3000)]

@@ -2,7 +2,7 @@
 
 A text is the mean of the embeddings of its byte 3- and 4-grams, hashed into a fixed number of
 buckets, and a linear softmax layer turns it into languages. Embeddings and layer are learned
-together by stochastic gradient descent in numpy, on a bounded sample of labelled texts. A
+together by stochastic gradient descent in numpy, on a bounded sample of each language's texts. A
 part of the sample is kept back: on it the probabilities are calibrated with a temperature,
 and the least confidence is found at which the accepted texts are right often enough.
 """
@@ -10,6 +10,7 @@ and the least confidence is found at which the accepted texts are right often en
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,11 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timbertrace.llm.samples import hashed_sample
+from timbertrace.llm.samples import hashed_sample_of_each
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-SAMPLE = 4000  # labelled texts that the model is fitted on, whatever the size of the corpus
+SAMPLE = 1000  # labelled texts of each language that the model is fitted on, whatever the size of the corpus
 EPOCHS = 4
 PART = 1 << 20
 UNDETERMINED = "und"
@@ -115,9 +116,17 @@ def hash_of(key: object) -> int:
 
 
 def train(documents: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> LanguageModel:
-    """Fit on about `sample` labelled texts, chosen by a hash of their key."""
+    """Fit on about `sample` labelled texts of each language, chosen by a hash of their key.
+
+    Each language is spread evenly over the texts, from the first on, so that all are learned.
+    """
     chosen = documents.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = sorted(hashed_sample(chosen, "key", sample).collect(), key=lambda r: (hash_of(r["key"]), r["text"]))
+    rows = sorted(hashed_sample_of_each(chosen, "key", "lang", sample).collect(), key=lambda r: (hash_of(r["key"]), r["text"]))
+    totals, seen, places = Counter(r["lang"] for r in rows), Counter(), []
+    for row in rows:
+        places.append(seen[row["lang"]] / totals[row["lang"]])
+        seen[row["lang"]] += 1
+    rows = [rows[i] for i in np.argsort(places, kind="stable")]
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 

@@ -15,3 +15,9 @@ def hashed_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     if total <= rows:
         return frame
     return frame.where(F.pmod(F.xxhash64(key), F.lit(1 << 32)) < int((1 << 32) * rows / total))
+
+
+def hashed_sample_of_each(frame: DataFrame, key: str, group: str, rows: int) -> DataFrame:
+    """About `rows` rows of each group, or all of a group that has no more."""
+    totals = frame.groupBy(group).agg(F.count("*").alias("_total"))
+    return frame.join(F.broadcast(totals), group).where(F.pmod(F.xxhash64(key), F.lit(1 << 32)) < (1 << 32) * (rows / F.col("_total"))).drop("_total")
