@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbertrace.llm import bpe, embedding_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, packing, sharding, toxicity
+from timbertrace.llm import (bpe, embedding_dedup, fill_in_middle, language_id, line_dedup, lm_scoring, minhash_dedup, packing,
+                             quality_classifier, sharding, toxicity, vector_codes)
 from timbertrace.llm import quality_rules as quality
 from timbertrace.llm.shared_files import write_once
 
@@ -103,3 +104,26 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = sharding.balanced_shards(spark, documents, 24)
     law = {"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}
     return documents.join(shards, "id").withColumns(law).select(F.col("id").alias("doc_id"), "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of all documents, learned from the labels of four folds of five."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", (_fold(5) == 0).alias("held_out"))
+    labels = _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "quality")
+    scored = quality_classifier.score(documents, quality_classifier.train(documents, labels))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training: facts and digests of output and restored text."""
+    restored = fill_in_middle.restore(fill_in_middle.rearrange(_table(spark, folder, "documents")))
+    return fill_in_middle.digests(restored).select(
+        F.col("key").alias("doc_id"), F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as codes of four bytes, with their errors, also summed by label."""
+    codes, codebooks = vector_codes.compress(spark, _table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    joined = codes.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebooks.sha256()).alias("codebooks_sha256"))
