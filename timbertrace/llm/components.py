@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbertrace.llm.shared_files import write_once
+from timbertrace.llm.shared_files import discard, write_once
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
                 moved = met.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
             else:
                 moved = met.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
-            edges = write_once(spark, moved.where("a != b").distinct(), "links")
+            edges, done = write_once(spark, moved.where("a != b").distinct(), "links"), edges
+            discard(spark, done)
         roles = edges.select(F.col("a").alias("node")).union(edges.select("b").distinct())
         if roles.groupBy("node").count().where("count > 1").isEmpty():  # only stars are left
             break

@@ -6,8 +6,8 @@ its pages are shared by all processes of a machine and read as needed.
 
 Words are lower-cased (A-Z) runs of other bytes than white space; each text ends with one end
 token and starts after a start mark, which is context only. All counts and discounts come from
-the full corpus. Bigrams seen fewer than `min_count` times are not stored: their mass goes to
-the shorter context's share, so that each context's probabilities still sum to one.
+the full corpus, and every bigram is stored. A bigram is known by 32 bits of each word's hash: in
+a vocabulary of many millions, some rare words share their contexts' counts with another one.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timbertrace.llm.shared_files import map_array, new_folder, save_array, write_once
+from timbertrace.llm.shared_files import discard, map_array, new_folder, save_array, write_once
 from timbertrace.llm.text_arrays import hashed_words, text_blocks
 
 END = np.uint64(0x3C2F733E5EED0001)
 START = np.uint64(0x3C733E005EED0002)
-CONTEXT_SPLITS = 8
 FILE_ROWS = 4_000_000
 HELD_TOKENS = 8_000_000
 
@@ -90,31 +89,26 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
 class KneserNeyModel:
     """Where the model's arrays lie, and its constants. Small; the arrays stay in their files."""
 
-    words: list  # (first hash, paths of hashes, counts, continuation probabilities, back-off weights)
-    pairs: list  # (first key, paths of keys, discounted probabilities)
+    words: list  # (first hash, paths of hashes, counts, continuation probabilities, back-off weights, counts as context)
+    pairs: list  # (first key, paths of keys, discounted counts)
     train_tokens: int
     vocabulary: int
     unseen: float  # the probability of an unknown word before any context
     start_weight: float
+    texts: int  # the count of the start mark as context
 
 
-def train(spark: SparkSession, documents: DataFrame, text: str = "text", min_count: int = 1) -> KneserNeyModel:
+def train(spark: SparkSession, documents: DataFrame, text: str = "text") -> KneserNeyModel:
     """Count all texts' n-grams in Spark and write the model's arrays to the shared folder."""
     texts = documents.select(F.coalesce(text, F.lit("")).alias("text"))
     words = write_once(spark, texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "lm-words")
-    # Dealt by second word and a few parts of its contexts: the bigrams of a very frequent word
-    # are spread over several tasks, and the sums by second word need little further shuffling.
-    code = F.col("key").bitwiseAND(0xFFFFFFFF).alias("word")
-    split = F.pmod(F.shiftright("key", 32), F.lit(CONTEXT_SPLITS)).alias("split")
-    dealt = texts.mapInArrow(_count_pairs, "key long, n long").select("key", "n", code, split).repartition("word", "split")
-    pairs = dealt.groupBy("word", "split", "key").agg(F.sum("n").alias("n"))
-    stored = F.when(F.col("n") >= min_count, F.col("key")).alias("key")
-    few = [F.sum((F.col("n") == k).cast("long")).alias(f"n{k}") for k in (1, 2, 3, 4)]
-    pairs = write_once(spark, pairs.groupBy("word", "split", stored).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"), *few), "lm-pairs")
-
-    by_word = write_once(spark, pairs.groupBy("word").agg(F.sum("kinds").alias("kinds")), "lm-continuations")
-    d = discounts(*pairs.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in (1, 2, 3, 4)]).first())
-    low = by_word.agg(*[F.coalesce(F.sum((F.col("kinds") == k).cast("long")), F.lit(0)) for k in (1, 2, 3, 4)], F.coalesce(F.sum("kinds"), F.lit(0)), F.count("*")).first()
+    pairs = write_once(spark, texts.mapInArrow(_count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "lm-pairs")
+    word, context = F.col("key").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("key", 32)
+    by_word = write_once(spark, pairs.groupBy(word.alias("word")).agg(F.count("*").alias("kinds")), "lm-continuations")
+
+    few = lambda column: [F.count_if(F.col(column) == k) for k in (1, 2, 3, 4)]
+    d = discounts(*pairs.agg(*few("n")).first())
+    low = by_word.agg(*few("kinds"), F.coalesce(F.sum("kinds"), F.lit(0)), F.count("*")).first()
     e, kinds, codes = discounts(*low[:4]), max(low[4], 1), low[5]
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     freed = (e[0] * low[0] + e[1] * low[1] + e[2] * (codes - low[0] - low[1])) / kinds if codes else 1.0
@@ -124,28 +118,27 @@ def train(spark: SparkSession, documents: DataFrame, text: str = "text", min_cou
         n = F.col(column)
         return n - F.when(n == 1, by[0]).when(n == 2, by[1]).otherwise(by[2])
 
-    top = F.shiftrightunsigned("key", 32)
-    kept = pairs.where("key is not null").select("key", top.alias("context"), less("n", d).alias("mass"))
-    by_context = kept.groupBy("context").agg(F.sum("mass").alias("mass"))
-    totals = words.groupBy(top.alias("context")).agg(F.sum("n").alias("total"))
+    by_context = pairs.groupBy(context.alias("context")).agg(F.sum(less("n", d)).alias("mass"))
+    totals = words.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
     texts_seen = words.where(F.col("key") == int(END.view(np.int64))).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     start = int(START >> np.uint64(32))
     totals = totals.union(spark.range(1).select(F.lit(start).cast("long"), F.lit(texts_seen).cast("long")))
     contexts = write_once(spark, totals.join(by_context, "context", "left").select("context", "total", (1 - F.coalesce(F.try_divide("mass", "total"), F.lit(0.0))).alias("weight")), "lm-contexts")
     start_weight = next((r[0] for r in contexts.where(F.col("context") == start).select("weight").collect()), 1.0)
 
-    full = words.withColumn("word", top).join(by_word, "word").join(contexts.select(F.col("context").alias("word"), "weight"), "word")
-    full = full.select("key", "n", (less("kinds", e) / kinds + unseen).cast("float").alias("p"), F.col("weight").cast("float"))
-    ratios = kept.join(contexts, "context").select("key", (F.col("mass") / F.col("total")).cast("float").alias("p"))
+    full = words.withColumn("word", context).join(by_word, "word").join(contexts.withColumnRenamed("context", "word"), "word")
+    full = full.select("key", "n", (less("kinds", e) / kinds + unseen).cast("float").alias("p"), F.col("weight").cast("float"), "total")
     folder = new_folder(spark, "lm-model")
-    return KneserNeyModel(
-        words=_sorted_arrays(full, folder, vocabulary),
-        pairs=_sorted_arrays(ratios, folder, kept.count()),
-        train_tokens=train_tokens, vocabulary=vocabulary, unseen=unseen, start_weight=start_weight,
+    model = KneserNeyModel(
+        words=_sorted_arrays(spark, full, folder, vocabulary),
+        pairs=_sorted_arrays(spark, pairs.select("key", less("n", d).cast("float").alias("mass")), folder, int(low[4])),
+        train_tokens=train_tokens, vocabulary=vocabulary, unseen=unseen, start_weight=start_weight, texts=texts_seen,
     )
+    discard(spark, words, pairs, by_word, contexts)
+    return model
 
 
-def _sorted_arrays(frame: DataFrame, folder: str, rows: int) -> list:
+def _sorted_arrays(spark: SparkSession, frame: DataFrame, folder: str, rows: int) -> list:
     """Write a frame's columns as arrays sorted by key, in files of bounded size; list the files."""
     names = frame.columns
 
@@ -160,8 +153,10 @@ def _sorted_arrays(frame: DataFrame, folder: str, rows: int) -> list:
             yield pa.RecordBatch.from_arrays([pa.array([int(keys[order[0]]) - (1 << 63)]), pa.array([json.dumps(paths)])], ["first", "paths"])
 
     dealt = frame.repartitionByRange(max(1, -(-rows // FILE_ROWS)), "key")
-    listed = dealt.mapInArrow(save, "first long, paths string").collect()
-    return sorted((r["first"] + (1 << 63), json.loads(r["paths"])) for r in listed)
+    listed = write_once(spark, dealt.mapInArrow(save, "first long, paths string"), "lm-files")
+    files = sorted((r["first"] + (1 << 63), json.loads(r["paths"])) for r in listed.collect())
+    discard(spark, listed)
+    return files
 
 
 def find(files: list, dtypes: list[str], wanted: np.ndarray, missing: list[float]) -> list[np.ndarray]:
@@ -198,13 +193,13 @@ def score(documents: DataFrame, model: KneserNeyModel, text: str = "text") -> Da
             for _, data, offsets in text_blocks(batch.column(0)):
                 tokens, firsts = token_stream(data, offsets)
                 known, at = np.unique(tokens, return_inverse=True)
-                count, p, weight = find(model.words, ["int64", "float32", "float32"], known, [0, model.unseen, 1])
-                before = np.empty(len(tokens))
-                before[1:] = weight[at[:-1]]
-                before[firsts[:-1]] = model.start_weight
+                count, p, weight, total = find(model.words, ["int64", "float32", "float32", "int64"], known, [0, model.unseen, 1, 1])
+                before, out_of = np.empty(len(tokens)), np.empty(len(tokens))
+                before[1:], out_of[1:] = weight[at[:-1]], total[at[:-1]]
+                before[firsts[:-1]], out_of[firsts[:-1]] = model.start_weight, max(model.texts, 1)
                 pairs, pair_at = np.unique(pair_keys(preceding(tokens, firsts), tokens), return_inverse=True)
                 seen = find(model.pairs, ["float32"], pairs, [0])[0][pair_at]
-                full = np.log10(np.maximum(seen + before * p[at].astype(float), 1e-300))
+                full = np.log10(np.maximum(seen / out_of + before * p[at].astype(float), 1e-300))
                 plain = np.log10((count + 1) / base)[at]
                 rows.append((np.diff(firsts), *(np.add.reduceat(x, firsts[:-1]) for x in ((count > 0)[at].astype(np.int64), plain, full))))
             done = [pa.array(np.concatenate(c)) for c in zip(*rows)]

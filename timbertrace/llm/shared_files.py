@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -29,12 +29,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_once(spark: SparkSession, frame, purpose: str):
-    """Write a frame to the shared folder and read it back, which cuts its lineage."""
-    path = new_folder(spark, purpose)
-    schema = frame.schema
-    frame.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+def write_once(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back, which cuts its lineage.
+
+    The shuffles behind it are freed as soon as it is written, as nothing reads them again.
+    """
+    path, setting = new_folder(spark, purpose), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    schema, before = frame.schema, spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+    stored = spark.read.schema(schema).parquet(path)
+    stored.written_to = path
+    return stored
+
+
+def discard(spark: SparkSession, *frames: DataFrame) -> None:
+    """Remove the folders that write_once made for frames which nothing reads any more."""
+    for frame in frames:
+        path = spark._jvm.org.apache.hadoop.fs.Path(frame.written_to)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def save_array(folder: str, name: str, values: np.ndarray) -> str:
