@@ -61,7 +61,7 @@ def test_counts_of_the_rules_equal_brute_force(documents):
 def test_likeness_rejects_what_no_trusted_text_is_like(spark):
     good = [(i, " ".join(f"plain{(i + k) % 50}" for k in range(40))) for i in range(60)]
     docs = spark.createDataFrame([*good, (99, " ".join(f"junk{k}%%" for k in range(40)))], "doc_id long, text string")
-    model = quality_rules.train(docs, docs.where("doc_id < 60"))
+    model = quality_rules.train(spark, docs, docs.where("doc_id < 60"))
     assert [r["doc_id"] for r in quality_rules.judge(docs, model).where("not kept").collect()] == [99]
 
 
@@ -90,7 +90,7 @@ def test_first_of_equal_and_edited_lines_stays(spark):
     assert [(r["text"], r["removed_lines"]) for r in out] == [(rows[0][1], 0), (other, 2), ("", 1), (None, 0), ("", 0)]
 
 
-@pytest.mark.parametrize("length", [12, 23, 54, 104])
+@pytest.mark.parametrize("length", [5, 9, 12, 23, 54, 104])
 def test_lines_with_up_to_a_fifth_of_their_words_replaced_are_found(spark, length):
     rng = random.Random(length)
     rows = []
@@ -118,6 +118,37 @@ def test_lines_with_exactly_a_fifth_of_their_words_replaced_are_found(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in out} == {i: i % 5 for i, _ in rows}
 
 
+def edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_groups_of_lines_equal_brute_force(spark):
+    rng = random.Random(8)
+    words = [f"w{'x' * (k % 7)}{k}" for k in range(300)]
+    lines = [rng.choices(words, k=rng.randint(1, 24)) for _ in range(60)]
+    for line in lines[:60]:
+        for _ in range(2):  # edited around a fifth: some too much to be removed
+            copy = list(line)
+            for _ in range(round(len(line) * rng.choice([0, 0.1, 0.2, 0.3]))):
+                at = rng.randrange(len(copy))
+                copy[at : at + 1] = rng.choice([[], [rng.choice(words)], [copy[at], rng.choice(words)]])
+                copy = copy or ["w0"]
+            lines.append(copy)
+    wanted = groups([(i, k) for i, a in enumerate(lines) for k, b in enumerate(lines[:i]) if 5 * edits(a, b) <= max(len(a), len(b))], range(len(lines)))
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r["doc_id"]: r["removed_lines"] for r in line_dedup.deduplicate(spark, docs).collect()} == {i: int(first != i) for i, first in wanted.items()}
+
+
+def test_no_line_with_three_of_ten_words_replaced_is_removed(spark):
+    rows = [(2 * i + k, " ".join([*(f"{'own' if k else 'its'}{i}x{j}" for j in range(3)), *(f"w{i}x{j}" for j in range(7))])) for i in range(4000) for k in (0, 1)]
+    assert line_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0").isEmpty()
+
+
 def test_odd_sketches_never_differ_in_more_than_the_sets_do():
     rng = np.random.default_rng(3)
     for common, own, other in ((0, 1, 0), (100, 0, 0), (100, 12, 9), (3000, 400, 500)):
@@ -186,18 +217,44 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert sum(s > 1 for s in spread) <= 2
 
 
-def test_model_sums_to_one_and_beats_plain_counts(spark):
+def kneser_ney(texts: list[str]):
+    """The probability of a word after another one, by plain counting; words are lower-cased already."""
+    lines = [["<start>", *t.split(), "<end>"] for t in texts]
+    pairs = Counter(p for line in lines for p in zip(line, line[1:]))
+    contexts = Counter(w for line in lines for w in line[:-1])
+    kinds = Counter(b for _, b in pairs)
+    d, e = ([lm_scoring.discounts(*[sum(n == k for n in c.values()) for k in (1, 2, 3, 4)])[min(n, 3) - 1] for n in range(1, 4)] for c in (pairs, kinds))
+    less = lambda n, by: n - by[min(n, 3) - 1]
+    unseen = (1 - sum(less(n, e) for n in kinds.values()) / len(pairs)) / (len(kinds) + 1)
+
+    def probability(word: str, before: str) -> float:
+        low = less(kinds[word], e) / len(pairs) + unseen if word in kinds else unseen
+        if not contexts[before]:
+            return low
+        held = sum(less(n, d) for (a, _), n in pairs.items() if a == before)
+        seen = less(pairs[before, word], d) if (before, word) in pairs else 0
+        return seen / contexts[before] + (1 - held / contexts[before]) * low
+
+    return probability, sorted(kinds)
+
+
+def test_scores_equal_a_plain_kneser_ney_model_that_sums_to_one(spark):
     rng = random.Random(3)
-    lines = [" ".join(f"{w}{k}" for k in range(6)) for w in "abcdefgh"]
-    docs = spark.createDataFrame([(i, " ".join(rng.choices(lines, k=5))) for i in range(80)], "doc_id long, text string")
+    words = [f"w{k}" for k in range(25)]
+    texts = [" ".join(rng.choices(words, weights=range(1, 26), k=rng.randint(0, 12))) for _ in range(60)]
+    probability, known = kneser_ney(texts)
+    for before in ("w24", "w3", "<start>", "never"):
+        assert sum(probability(w, before) for w in [*known, "never"]) == pytest.approx(1)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     model = lm_scoring.train(spark, docs)
-    assert model.train_tokens == 80 * 31 and model.vocabulary == 49
-    rows = lm_scoring.score(docs, model).collect()
-    assert sum(r["score"] for r in rows) > 0.5 * sum(r["base_score"] for r in rows)
-    # After a0, each known word, the end and one unknown word share all of the probability.
-    after = spark.createDataFrame([(0, "a0")] + [(i, f"a0 {w}") for i, w in enumerate([*(f"{c}{k}" for c in "abcdefgh" for k in range(6)), "new"], 1)], "doc_id long, text string")
-    alone = spark.createDataFrame([(i, w) for i, w in enumerate([*(f"{c}{k}" for c in "abcdefgh" for k in range(6)), "new"], 1)], "doc_id long, text string")
-    assert all(r["score"] < 0 for r in lm_scoring.score(after.union(alone), model).collect())
+    asked = ["", "w1", "never", "w24 w24 never w3", "W3 w5", *texts[:20]]
+    rows = lm_scoring.score(spark.createDataFrame([(i, t) for i, t in enumerate(asked)], docs.schema), model).collect()
+    counts, total = Counter(w for t in texts for w in [*t.split(), "<end>"]), sum(len(t.split()) + 1 for t in texts)
+    for row in rows:
+        line = ["<start>", *asked[row["doc_id"]].lower().split(), "<end>"]
+        assert row["score"] == pytest.approx(sum(np.log10(probability(b, a)) for a, b in zip(line, line[1:])), abs=1e-5)
+        assert row["base_score"] == pytest.approx(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in line[1:]))
+        assert (row["n_tokens"], row["n_known"]) == (len(line) - 1, sum(w in counts for w in line[1:]))
 
 
 def test_pairs_of_words_seen_once_are_known(spark):
@@ -242,7 +299,7 @@ def test_models_are_right_on_held_out_texts(spark, data_dir):
 def test_empty_tables_give_empty_results(spark, documents, vocabulary):
     none = documents.limit(0)
     keys = none.select("doc_id")
-    assert quality_rules.judge(none, quality_rules.train(none, keys)).isEmpty()
+    assert quality_rules.judge(none, quality_rules.train(spark, none, keys)).isEmpty()
     assert line_dedup.deduplicate(spark, none).isEmpty()
     assert minhash_dedup.near_duplicates(spark, none).isEmpty()
     assert lm_scoring.score(none, lm_scoring.train(spark, none)).isEmpty()

@@ -3,12 +3,13 @@
 Lines are normalised to their words, and equal ones are one class. Two classes are alike if at most
 a fifth of the longer one's words have to be edited. An edit changes two pairs of neighbouring words
 at most, so if all pairs of words are put in one order, like classes share one among the first few of
-each. Classes are joined on these, and the edits of the candidates are counted. Longer pairs of words
+each. Classes are joined on these, and the edits of the candidates are counted. Longer pairs
 come first, as they are rarer; the order has no effect on the result.
 
-Of each connected group of lines the first occurrence stays, by document and place. Lines of few
-words, such as headings, are removed only if all their words repeat. Lines without a letter or digit,
-such as blank ones and rulers, part the text and stay. All of it is made of DataFrame expressions.
+Of each connected group of lines the first occurrence stays, by document and place. A line of fewer
+than four words, such as a heading, is removed only if all its words repeat, as a fifth of it and of
+any line one word longer is no whole word. Lines without a letter or digit, such as blank ones and rulers, part the text and stay.
+All of it is made of DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -17,70 +18,89 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timbertrace.llm.components import apart_from_largest, components
-from timbertrace.llm.shared_files import write_once
+from timbertrace.llm.shared_files import discard, write_once
 
-LEAST_WORDS = 10  # of lines that are compared with edited ones
 EDITED = 5  # one word of so many may be edited
 NOT_A_WORD = "[^\\p{L}\\p{M}\\p{N}]+"
 UNSPACED = "([\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]\\p{M}*)"  # each letter counts as a word
+MAY_BE_UNSPACED = "[^\\x{0}-\\x{DFF}]"  # a quick test that the texts in most scripts fail
 
 
-def _first_pairs(words: Column, n: Column) -> Column:
-    """The first pairs of neighbouring words, by length and hash, of which like lines share one.
+def _signs(words: Column) -> Column:
+    """A text with one sign for each word, of 20 bits: its length up to 15, and 16 bits of its hash.
+
+    Two different words have the same sign about once in half a million cases. The signs are those
+    that UTF-16 writes as two units of ten bits each, so that words become signs by way of digits.
+    """
+
+    def units(word: Column) -> Column:
+        bits = F.shiftleft(F.least(F.length(word), F.lit(15)), 16).bitwiseOR(F.xxhash64(word).bitwiseAND(0xFFFF))
+        return F.hex(F.lit(0xD800DC00) + F.shiftleft(F.shiftright(bits, 10), 16) + bits.bitwiseAND(1023))
+
+    return F.decode(F.unhex(F.array_join(F.transform(words, units), "")), "UTF-16BE")
+
+
+def _with_first_pairs(classes: DataFrame) -> DataFrame:
+    """Add pairs: the first pairs of neighbouring words of which like lines share one, longest first;
+    and odd: which of 64 parts hold an odd number of words.
 
     A line of n words differs from a like one in n / 4 edits at most, as that one may be longer.
     """
+    coded = classes.withColumn("codes", F.transform(F.split("signs", ""), lambda sign: (F.ascii(sign) - 0x10000).cast("long")))
 
-    def ranked(word: Column, i: Column) -> Column:
-        after = F.get(words, i + 1)
-        length = F.least(F.octet_length(word) + F.octet_length(after), F.lit(63))
-        return F.shiftleft((63 - length).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word, after), 7))
+    def ranked(word: Column, after: Column) -> Column:  # null for the last word
+        return F.shiftleft(F.shiftright(word, 16) + F.shiftright(after, 16), 40) + F.shiftleft(word, 20) + after
 
-    pairs = F.slice(F.transform(words, ranked), 1, n - 1)
-    return F.slice(F.sort_array(pairs), 1, 2 * F.floor(n / (EDITED - 1)).cast("int") + 1)
+    pairs = F.zip_with("codes", F.slice("codes", 2, F.size("codes")), ranked)
+    wanted = 2 * F.floor(F.size("codes") / (EDITED - 1)).cast("int") + 1
+    first = F.slice(F.sort_array(pairs, asc=False), 1, F.least(wanted, F.size("codes") - 1))
+    odd = F.aggregate("codes", F.lit(0).cast("long"), lambda held, word: held.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
+    return coded.withColumn("pairs", first).withColumn("odd", odd).drop("codes")
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Each line with words: its place, class and number of words, a sign for each word, and, if it
-    is long enough, its first pairs of words and the parities of its words' numbers in 64 parts."""
+    """Each line with words: its place, class and signs."""
     lines = documents.select(F.col(key).alias("id"), F.posexplode(F.split(text, "\n")).alias("line", "content")).where(F.col("content").rlike("[\\p{L}\\p{N}]"))
-    words = F.array_remove(F.split(F.regexp_replace(F.lower("content"), UNSPACED, " $1 "), NOT_A_WORD), "")
-    lines = lines.select("id", "line", words.alias("words")).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("n", F.size("words"))
-    signs = F.array_join(F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(94)) + 33)), "")
-    odd = F.aggregate("hashes", F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int"))))
-    long = F.col("n") >= LEAST_WORDS
-    return lines.select("id", "line", F.xxhash64("hashes").alias("class"), "n", F.when(long, signs).alias("signs"), F.when(long, odd).alias("odd"), F.when(long, _first_pairs(F.col("words"), F.col("n"))).alias("pairs"))
+    content = F.lower("content")
+    spaced = F.when(F.col("content").rlike(MAY_BE_UNSPACED), F.regexp_replace(content, UNSPACED, " $1 ")).otherwise(content)
+    lines = lines.select("id", "line", F.array_remove(F.split(spaced, NOT_A_WORD), "").alias("words"))
+    return lines.select("id", "line", F.xxhash64("words").alias("class"), _signs(F.col("words")).alias("signs"))
 
 
-def _near(a: str, b: str) -> Column:
-    """False only for classes that are not alike: an edit changes two parities and the length by one at most."""
-    longer = F.greatest(f"{a}.n", f"{b}.n")
-    edits = F.greatest(F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")), F.bit_count(F.col(f"{a}.odd").bitwiseXOR(F.col(f"{b}.odd"))) / 2)
-    return edits * EDITED <= longer
+def _may_be_alike(one: str, other: str) -> Column:
+    """False only for lines that are not alike: an edit changes two parities and the length by one at most."""
+    a, b = F.col(one), F.col(other)
+    edits = F.greatest(F.abs(a["n"] - b["n"]), F.bit_count(a["odd"].bitwiseXOR(b["odd"])) / 2)
+    return edits * EDITED <= F.greatest(a["n"], b["n"])
 
 
-def _groups(spark: SparkSession, lines: DataFrame, classes: DataFrame) -> DataFrame:
+def _groups(spark: SparkSession, classes: DataFrame) -> DataFrame:
     """The connected groups of classes whose words are alike in their order, as class and component.
 
     Of the classes that share a pair of words, all are first compared with the most frequent one only.
     Its edited copies are one group then, and pairs are formed only of classes that are not yet connected.
     """
-    dealt = lines.select("class", F.struct("n", "odd").alias("own"), F.explode("pairs").alias("key")).repartition("key")
-    dealt = dealt.groupBy("key", "class").agg(F.first("own").alias("own"), F.count("*").alias("copies"))
+    compared = _with_first_pairs(classes.where(F.length("signs") >= EDITED - 1))
     bucket = Window.partitionBy("key")
+    # Most pairs of words occur once. Their rows go before those of the others get what is known of their lines.
+    dealt = compared.select("class", F.explode(F.array_distinct("pairs")).alias("key")).withColumn("members", F.count("*").over(bucket)).where("members > 1").drop("members")
+    shared = write_once(spark, dealt, "line-keys")
     centre = F.max(F.struct("copies", "class", "own")).over(bucket).alias("centre")
-    dealt = dealt.select("key", "class", "own", centre, F.count("*").over(bucket).alias("members")).where("members > 1").drop("members")
-    dealt = write_once(spark, dealt, "line-buckets")
+    dealt = write_once(spark, shared.join(compared.select("class", "copies", F.struct(F.length("signs").alias("n"), "odd").alias("own")), "class").select("key", "class", "own", centre), "line-buckets")
+    discard(spark, shared)
 
-    stars = dealt.where((F.col("class") != F.col("centre.class")) & _near("own", "centre.own")).select(F.least("class", "centre.class").alias("a"), F.greatest("class", "centre.class").alias("b"))
+    stars = dealt.where((F.col("class") != F.col("centre.class")) & _may_be_alike("own", "centre.own")).select(F.least("class", "centre.class").alias("a"), F.greatest("class", "centre.class").alias("b"))
     links = write_once(spark, _verified(classes, stars.distinct()), "line-links")
     found = components(spark, links)
 
     placed = write_once(spark, dealt.drop("centre").join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")), "line-buckets")
+    discard(spark, dealt, links)
     other = apart_from_largest(placed, "key").select("key", F.col("class").alias("class2"), F.col("own").alias("own2"), F.col("component").alias("component2"))
-    met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") != F.col("component2")) & _near("own", "own2"))
+    met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") != F.col("component2")) & _may_be_alike("own", "own2"))
     pairs = met.select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b")).distinct()
-    return components(spark, found.union(_verified(classes, pairs)).toDF("a", "b")).withColumnRenamed("node", "class")
+    groups = components(spark, found.union(_verified(classes, pairs)).toDF("a", "b")).withColumnRenamed("node", "class")
+    discard(spark, placed)
+    return groups
 
 
 def _verified(classes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -100,12 +120,17 @@ def deduplicate(spark: SparkSession, documents: DataFrame, key: str = "doc_id",
     lines = write_once(spark, _lines(documents, key, text), "lines")
     classes = lines.groupBy("class").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"), F.min("signs").alias("signs"))
     classes = write_once(spark, classes, "line-classes")
-    linked = classes.select("class", "first", "copies").join(_groups(spark, lines, classes), "class", "left").withColumn("component", F.coalesce("component", "class"))
-    linked = write_once(spark, linked.where((F.col("copies") > 1) | F.col("component").isNotNull()), "line-groups")
-    kept = linked.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("occurrences")).where("occurrences > 1")
+    places = write_once(spark, lines.select("id", "line", "class"), "line-places")
+    discard(spark, lines)
+    linked = classes.select("class", "first", "copies").join(_groups(spark, classes), "class", "left")
+    linked = linked.where((F.col("copies") > 1) | F.col("component").isNotNull()).withColumn("component", F.coalesce("component", "class"))
+    linked = write_once(spark, linked, "line-groups")
+    kept = linked.groupBy("component").agg(F.min("first").alias("kept"))
     repeated = linked.select("class", "component").join(kept, "component").select("class", "kept")
-    gone = lines.select("id", "line", "class").join(repeated, "class").where(F.struct("id", "line") != F.col("kept"))
-    gone = gone.groupBy("id").agg(F.collect_list("line").alias("_gone")).withColumnRenamed("id", key)  # of one document
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    joined = documents.drop("removed_lines").join(gone, key, "left")
-    return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rest)).withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone")
+    gone = places.join(repeated, "class").where(F.struct("id", "line") != F.col("kept"))
+    gone = write_once(spark, gone.groupBy("id").agg(F.collect_list("line").alias("_gone")).withColumnRenamed("id", key), "removed-lines")  # of one document
+    discard(spark, places, classes, linked)
+    joined = documents.drop("removed_lines", "_gone").join(gone, key, "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split(text, "\n")))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    rest = F.array_join(F.transform(left, lambda i: F.get("_lines", i)), "\n")
+    return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rest)).withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).drop("_gone", "_lines")

@@ -12,9 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timbertrace.llm.shared_files import discard, write_once
+
 BLANK = "[ \\t-\\r]+"
 BUCKETS = 1 << 14
 WINDOW = 8
@@ -74,11 +76,24 @@ def base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
 
 
-def _features(counted: DataFrame) -> Column:
+def _hashed(texts: DataFrame) -> DataFrame:
+    """The hashes of the words of _text as _hashes, and those of their pairs as _two."""
+    return texts.withColumn("_hashes", F.transform(words_of(F.col("_text")), lambda w: F.xxhash64(w))).withColumn("_two", _pairs(F.col("_hashes"), 1))
+
+
+def _features() -> Column:
     """The buckets of the words and of the word pairs."""
     return F.transform(F.concat("_hashes", "_two"), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
 
 
+def _bucket_counts(texts: DataFrame) -> np.ndarray:
+    """How often each bucket occurs, plus one."""
+    counts = np.ones(BUCKETS)
+    for row in texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().collect():  # one row for each bucket at most
+        counts[row["bucket"]] += row["count"]
+    return counts
+
+
 @dataclass(frozen=True)
 class LikenessModel:
     """The logarithm of each bucket's ratio, trusted to raw, and the least score to keep."""
@@ -87,34 +102,34 @@ class LikenessModel:
     least: float
 
 
-def _with_score(counted: DataFrame, ratios: np.ndarray) -> DataFrame:
+def _likeness(buckets: Column, ratios: np.ndarray) -> Column:
+    """The mean ratio of a text's buckets; 0 without any."""
     table = F.lit(ratios)
-    total = F.aggregate(_features(counted), F.lit(0.0), lambda s, b: s + F.get(table, b))
-    return counted.withColumn("likeness", F.coalesce(total / F.nullif(F.size("_hashes") + F.size("_two"), F.lit(0)), F.lit(0.0)))
+    total = F.aggregate(buckets, F.lit(0.0), lambda s, b: s + F.get(table, b))
+    return F.coalesce(total / F.nullif(F.size(buckets), F.lit(0)), F.lit(0.0))
 
 
-def train(documents: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id") -> LikenessModel:
+def train(spark: SparkSession, documents: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id") -> LikenessModel:
     """Count both multinomials over all texts; trusted holds the keys of the texts to be like.
 
     Without a trusted text every likeness is 0 and none is rejected for it.
     """
-    marked = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
-        trusted.select(F.col(key).alias("_key"), F.lit(True).alias("_trusted")).distinct(), "_key", "left")
-    hashed = marked.withColumn("_hashes", F.transform(words_of(F.col("_text")), lambda w: F.xxhash64(w))).withColumn("_two", _pairs(F.col("_hashes"), 1))
-    counts = hashed.select("_trusted", F.explode(_features(hashed)).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("target"))
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
-    for row in counts.collect():  # one row for each bucket at most
-        raw[row["bucket"]] += row["raw"]
-        target[row["bucket"]] += row["target"]
+    texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    raw = _bucket_counts(_hashed(texts).select(_features().alias("buckets")))
+    # The trusted texts' buckets are stored, as both their counts and the threshold need them.
+    confirmed = texts.join(trusted.select(F.col(key).alias("_key")).distinct(), "_key", "left_semi")
+    buckets = write_once(spark, _hashed(confirmed).select(_features().cast("array<smallint>").alias("buckets")), "trusted")
+    target = _bucket_counts(buckets)
     if target.sum() == BUCKETS:
         return LikenessModel(np.zeros(BUCKETS), 0.0)
     ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
-    scored = _with_score(hashed.where("_trusted"), ratios)
-    least = scored.agg(F.percentile_approx("likeness", TRUSTED_SHARE, 10000)).first()[0]
+    least = buckets.agg(F.percentile_approx(_likeness(F.col("buckets"), ratios), TRUSTED_SHARE, 10000)).first()[0]
+    discard(spark, buckets)
     return LikenessModel(ratios, float(least))
 
 
 def judge(documents: DataFrame, model: LikenessModel, text: str = "text") -> DataFrame:
     """Add the counts, base_failed, likeness and kept to documents."""
-    scored = _with_score(with_counts(documents, text), model.ratios).drop("_hashes", "_two")
+    counted = with_counts(documents, text).withColumn("_buckets", _features())
+    scored = counted.withColumn("likeness", _likeness(F.col("_buckets"), model.ratios)).drop("_hashes", "_two", "_buckets")
     return scored.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & (F.col("likeness") >= model.least))

@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for all documents; those labelled as good are trusted."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    model = quality.train(documents, _table(spark, folder, "labels").where("quality = 1"))
+    model = quality.train(spark, documents, _table(spark, folder, "labels").where("quality = 1"))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness"]
     return quality.judge(documents, model).select(columns)
 

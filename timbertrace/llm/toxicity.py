@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timbertrace.llm.samples import hashed_sample
@@ -95,3 +95,12 @@ def score(documents: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
             yield frame.assign(score=[model.score(t) for t in frame.pop("_text")])
 
     return documents.select(*others, F.col(text).alias("_text")).mapInPandas(scored, documents.select(*others).schema.add("score", "double"))
+
+
+def probability(text: str, model: ToxicityModel) -> Column:
+    """The probability that a text is toxic, as an expression: only the text leaves the rows for it."""
+
+    def rated(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t) for t in texts], dtype="float64")
+
+    return F.pandas_udf(rated, "double")(F.col(text))
