@@ -6,9 +6,8 @@ version becomes current only when its commit record is appended after the data
 write has finished, so readers always see either the previous complete version
 or the new complete one. A write that stops part-way leaves an uncommitted
 folder that no reader ever resolves to; a rerun simply writes a new version.
-The only folder ever removed is a version staged by the same run and rejected
-by its key check; committed versions stay until an operator's retention job
-clears them.
+Nothing is removed here: committed versions stay until an operator's retention
+job clears them.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("committed_at_us", T.LongType()),
+    T.StructField("label", T.StringType()),
 ])
 
 
@@ -45,14 +45,25 @@ class MartStore:
         except AnalysisException:
             return None
 
+    def _latest(self, name: str):
+        """The latest commit record, or None for a missing table."""
+        commits = self._commits(name)
+        return commits and commits.orderBy(F.col("committed_at_us").desc(), F.col("version").desc()).first()
+
     def current_version(self, name: str) -> str | None:
         """The version folder of the latest commit, or None for a missing table."""
+        latest = self._latest(name)
+        return latest and latest["version"]
+
+    def latest_label(self, name: str) -> str | None:
+        """What the latest commit says about its version, such as the time of a load."""
+        latest = self._latest(name)
+        return latest and latest["label"]
+
+    def versions(self, name: str) -> list[str]:
+        """All committed versions, oldest first: one for each load."""
         commits = self._commits(name)
-        if commits is None:
-            return None
-        latest = (commits.orderBy(F.col("committed_at_us").desc(), F.col("version").desc())
-                  .select("version").limit(1).collect())
-        return latest[0]["version"] if latest else None
+        return [] if commits is None else [r["version"] for r in commits.orderBy("committed_at_us", "version").select("version").collect()]
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -99,16 +110,7 @@ class MartStore:
         writer.parquet(f"{self.table_folder(name)}/{version}")
         return version
 
-    def staged(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.table_folder(name)}/{version}")
-
-    def discard(self, name: str, version: str) -> None:
-        """Removes a staged version that this run wrote and never committed."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-            f"{self.table_folder(name)}/{version}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-    def commit(self, name: str, version: str) -> None:
+    def commit(self, name: str, version: str, label: str | None = None) -> None:
         """Makes a staged version the current one."""
-        record = self.spark.createDataFrame([(name, version, time.time_ns() // 1000)], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(name, version, time.time_ns() // 1000, label)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.table_folder(name)}/_commits")
