@@ -37,3 +37,4 @@ def test_summary_reads_only_the_relations_it_needs(spark, small):
     plan = plan_text(jobs.stock_by_location_status(spark, small))
     scans = set(re.findall(r"Location: InMemoryFileIndex \[\S*/(\w+)\.parquet\]", plan))
     assert scans == {"product", "product_piece", "account"}
+    assert plan.count("/product_piece.parquet]") == 1  # the unread mixed-length flag needs no second scan

@@ -5,9 +5,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from timbertrace.operators import quality
-from timbertrace.sources.tables import SourceSchemaError, conform
+from timbertrace.sources.tables import SourceSchemaError, conform, load_sources, source_inventory
 
 
 
@@ -70,3 +71,14 @@ def test_conform_names_the_bad_column(spark):
         conform(bad, "account")
     ok = spark.createDataFrame([(1, "y", "z", 5)], "ID int, NAME string, account_type string, extra int")
     assert conform(ok, "account").columns == ["id", "name", "account_type"]
+
+
+def test_a_file_with_another_type_fails_the_inventory_by_name(spark, small, scratch):
+    """The second file holds text where the declared column is boolean."""
+    for name in ("contract", "account"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    sound = source_inventory(load_sources(spark, scratch), ["contract", "account"])
+    assert {r.table_name: r.row_count for r in sound.collect()} == {n: spark.read.parquet(f"{small}/{n}.parquet").count() for n in ("contract", "account")}
+    spark.read.parquet(f"{small}/contract.parquet").limit(5).withColumn("archived", F.lit("no")).write.mode("append").parquet(f"{scratch}/contract.parquet")
+    with pytest.raises(Exception, match=r"(?s)contract\.parquet.*archived"):
+        source_inventory(load_sources(spark, scratch), ["contract"]).collect()

@@ -12,8 +12,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import lineage, models, quality
-from .plans import analytics, facts, ledgers, refresh, reports
+from .operators import costs, lineage, models, quality
+from .plans import analytics, balance, facts, history, ledgers, refresh, reports
 from .session import run_folder
 from .streaming import log_streams
 from .sources.schemas import SOURCE_KEYS, SOURCE_TABLES
@@ -311,9 +311,9 @@ def _loaded_at() -> str:
 
 
 def refresh_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full refresh into a new mart folder under the session's shared folder."""
+    """Full refresh into a new mart folder under the session's shared folder, and into namespace ``mart``."""
     return refresh.refresh_mart(spark, _sources(spark, source_dir), run_folder(spark, "mart"),
-                                loaded_at=_loaded_at())
+                                loaded_at=_loaded_at(), namespace="mart")
 
 
 def refresh_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,12 +322,12 @@ def refresh_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_mart(spark, _sources(spark, source_dir), run_folder(spark, "mart"),
-                                loaded_at=_loaded_at(), tables="orders")
+                                loaded_at=_loaded_at(), tables="orders", namespace="mart")
 
 
 def refresh_material_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_mart(spark, _sources(spark, source_dir), run_folder(spark, "mart"),
-                                loaded_at=_loaded_at(), tables="products")
+                                loaded_at=_loaded_at(), tables="products", namespace="mart")
 
 
 def write_clustered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,3 +413,19 @@ def stock_value_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def supplier_monthly_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.supplier_monthly_intake(
         facts.purchase_material_products(_sources(spark, source_dir)))
+
+
+def produced_pack_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Material cost of every produced pack, passed on through all production jobs."""
+    sources = _sources(spark, source_dir)
+    return costs.produced_pack_cost(sources["product"], sources["contract_delivery"])
+
+
+def order_backlog_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase backlog per supplier at each month end."""
+    return history.order_backlog_history(_sources(spark, source_dir))
+
+
+def supply_demand_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supply, demand and running balance per article and date."""
+    return balance.supply_demand_balance(_sources(spark, source_dir))

@@ -223,12 +223,15 @@ def mixed_length_flag(pieces: DataFrame) -> DataFrame:
 
 def expand_pack_lengths(packs: DataFrame, pieces: DataFrame, key: str = "product_id") -> DataFrame:
     """One row per piece row of each pack, with its truncated length, volume and
-    mixed-length flag. Packs without pieces vanish; repeated piece rows stay."""
+    mixed-length flag. Packs without pieces vanish; repeated piece rows stay.
+
+    The flag is unique per pack and joined from the left, so a plan that does not
+    read it scans the pieces once."""
     p = pieces.select(F.col("product_id").alias("_piece_product_id"),
                       F.col("length").cast("int").alias("actual_length_mm"),
                       F.col("volume_purchase").alias("actual_volume_m3"))
     mixed = mixed_length_flag(pieces)
-    lengths = p.join(mixed, F.col("_piece_product_id") == F.col("_mixed_product_id"), "inner") \
+    lengths = p.join(mixed, F.col("_piece_product_id") == F.col("_mixed_product_id"), "left") \
         .drop("_mixed_product_id")
     return packs.join(lengths, F.col(key) == F.col("_piece_product_id"), "inner") \
         .drop("_piece_product_id")

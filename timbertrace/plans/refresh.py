@@ -22,7 +22,7 @@ from ..functions import timestamp_literal
 from ..sources.jdbc import write_jdbc
 from ..sources.store import MartStore
 from ..sources.tables import Sources
-from . import facts, reports
+from . import facts, named_mart, reports
 
 LINES, PACKS = "purchase_order_lines", "purchase_material_products"
 KEYS = {LINES: list(facts.ORDER_LINE_KEY), PACKS: list(facts.PRODUCT_KEY)}
@@ -97,9 +97,13 @@ def _summary(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
 
 
 def refresh_mart(spark: SparkSession, sources: Sources, target: str, *, as_of=None,
-                 loaded_at: str | datetime | Column, tables: str = "all") -> DataFrame:
+                 loaded_at: str | datetime | Column, tables: str = "all",
+                 namespace: str | None = None) -> DataFrame:
     """Scheduled refresh of ``tables`` ('all', 'orders' or 'products').
 
+    With a ``namespace``, which is created if absent, each written fact is also a
+    catalog table there, and the restored views are permanent ones beside it.
+
     Returns one summary row per attempted fact. With 'all', packs are attempted
     only after the order lines were written, and the views are restored only if
     both facts were written in this run. A single-table refresh restores the
@@ -111,8 +115,15 @@ def refresh_mart(spark: SparkSession, sources: Sources, target: str, *, as_of=No
         outcomes.append(refresh_table(store, LINES, sources, as_of=as_of, loaded_at=loaded_at))
     if tables == "products" or (tables == "all" and outcomes[-1].written):
         outcomes.append(refresh_table(store, PACKS, sources, as_of=as_of, loaded_at=loaded_at))
+    if namespace:
+        named_mart.create_namespace(spark, namespace, store.location)
+        for outcome in outcomes:
+            if outcome.written:
+                named_mart.name_table(store, outcome.table_name, namespace)
     if all(o.written for o in outcomes) and (tables != "all" or len(outcomes) == 2):
         restore_views(store)
+        if namespace and all(spark.catalog.tableExists(f"{namespace}.{name}") for name in (LINES, PACKS)):
+            named_mart.create_views(spark, namespace, PACKS, LINES)
     return _summary(spark, outcomes)
 
 

@@ -134,16 +134,16 @@ def source_inventory(sources: Sources, tables: Iterable[str] = SOURCE_TABLES) ->
     """Reads every source table and reports ``table_name, row_count, column_count``.
 
     Reading conforms each table, so a missing or mistyped column fails here with
-    the table and column named. Value-level type errors (for example a string id)
-    surface when the count runs, since the scan casts every declared column.
+    the table and column named. The row count is the greatest of the columns'
+    counts and that of all rows, which makes the scan read every value: one that
+    does not fit, in whichever file, fails the run.
     """
     spark = sources.spark
     parts = []
     for name in tables:
         df = sources[name]
-        # Touch every declared column so that a value that does not fit fails the scan.
-        checked = df.select(F.count(F.lit(1)).alias("row_count"),
-                            *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(df.columns)])
+        counts = [F.count(F.col(c)) for c in df.columns]
+        checked = df.agg(F.greatest(F.count(F.lit(1)), *counts).alias("row_count"))
         parts.append(checked.select(
             F.lit(name).alias("table_name"),
             F.col("row_count").cast("bigint").alias("row_count"),
