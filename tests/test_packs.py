@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from timbertrace.operators.lookups import sparse_lookup
 from timbertrace.operators.quality import explain_status, key_violations
 from timbertrace.plans import facts
 
-from .helpers import by_key, sources
+from .helpers import by_key, plan_text, sources
 
 
 def pack(i, **kw):
@@ -93,3 +95,22 @@ def test_fact_has_66_columns_and_no_pieceless_packs(src):
     fact = facts.purchase_material_products(src)
     assert len(fact.columns) == 66
     assert {r.product_id for r in fact.select("product_id").distinct().collect()} == {12, 13}
+
+
+def test_packs_without_a_job_or_a_sale_are_spread_over_the_tasks(spark):
+    """Nine packs of ten lack the ids that the joins go by."""
+    packs = spark.range(20_000).select(F.col("id").alias("product_id"), F.when(F.col("id") % 10 == 0, F.col("id") % 700).alias("ref"))
+    dim = spark.range(700).select(F.col("id").alias("key"), F.concat(F.lit("n"), "id").alias("name"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = sparse_lookup(packs, "ref", dim, "key")
+        tasks = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 20_000 and max(tasks) <= 2 * 20_000 / 16
+        assert out.filter("NOT name <=> if(ref IS NULL, NULL, concat('n', ref))").isEmpty()
+        assert "SortMergeJoin" in plan_text(out) and "SortMergeJoin" not in plan_text(out.select("product_id"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

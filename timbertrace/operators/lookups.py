@@ -38,6 +38,19 @@ def unique_on(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(*[F.max(c).alias(c) for c in others])
 
 
+def sparse_lookup(df: DataFrame, key: str, dim: DataFrame, dim_key: str, row: str = "product_id") -> DataFrame:
+    """Left join to the row of ``dim`` whose ``dim_key`` equals ``key``, for keys that most rows lack.
+
+    A shuffled join sends all rows with a NULL key to one task. A second join column spreads them by
+    ``row``; it is 0 for every row with a key and throughout ``dim``, which must be unique on its key.
+    """
+    others = [F.max(c).alias(c) for c in dim.columns if c != dim_key]
+    # Not a literal, which the optimizer would take out of the join and with it out of the shuffle.
+    right = dim.withColumn("_part", F.pmod(F.col(dim_key), F.lit(1))).groupBy(dim_key, "_part").agg(*others)
+    part = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(row), F.lit(1 << 20))).otherwise(F.lit(0))
+    return df.join(right, (F.col(key) == F.col(dim_key)) & (part == F.col("_part")), "left").drop("_part")
+
+
 def codes_of_kind(code_value: DataFrame, kind: str) -> DataFrame:
     return code_value.filter(F.col("kind") == F.lit(kind))
 

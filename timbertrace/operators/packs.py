@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clean_comment, contract_number, flag, is_true, waybill_number
-from .lookups import WORK_STATUS, codes_of_kind, decode_attributes, left_lookup, unique_on
+from .lookups import WORK_STATUS, codes_of_kind, decode_attributes, left_lookup, sparse_lookup, unique_on
 
 # Material status labels of the lifecycle classification, in rule order:
 # written off, consumed, shipped, reserved, in production, free.
@@ -167,8 +167,7 @@ def pack_production_link(df: DataFrame, works: DataFrame, code_value: DataFrame)
                      F.col("work_status_id").alias("_work_status_id"))
     w = left_lookup(w, "_work_status_id", codes_of_kind(code_value, WORK_STATUS), "id",
                     {"name": "work_in_status"}, prefix="work_status")
-    w = unique_on(w.drop("_work_status_id"), "_work_id")
-    out = df.join(w, F.col("processing_work_id_in") == F.col("_work_id"), "left").drop("_work_id")
+    out = sparse_lookup(df, "processing_work_id_in", w.drop("_work_status_id"), "_work_id").drop("_work_id")
     return out.withColumns({
         "processing_work_received": F.col("processing_work_id_in"),
         "processing_step_used": F.col("processing_step_id_used"),
@@ -188,16 +187,13 @@ def pack_sales_link(df: DataFrame, contracts: DataFrame, deliveries: DataFrame,
         F.col("order_number").alias("sales_order_number"),
         F.col("account_id").alias("_customer_ref"))
         .join(cust, F.col("_customer_ref") == F.col("customer_id"), "left").drop("_customer_ref"))
-    sc = unique_on(sc, "sales_contract_id")
-    sd = unique_on(deliveries.select(F.col("id").alias("sales_delivery_id"),
-                                     F.col("due").alias("sales_delivery_due"),
-                                     F.col("delivery_number").alias("sales_delivery_number")),
-                   "sales_delivery_id")
+    sd = deliveries.select(F.col("id").alias("sales_delivery_id"), F.col("due").alias("sales_delivery_due"),
+                           F.col("delivery_number").alias("sales_delivery_number"))
     stock = unique_on(accounts.select(F.col("id").alias("_stock_id"),
                                       F.col("name").alias("stock_name")), "_stock_id")
-    return (df
-            .join(sc, F.col("contract_id") == F.col("sales_contract_id"), "left")
-            .join(sd, F.col("contract_delivery_id") == F.col("sales_delivery_id"), "left")
+    sold = sparse_lookup(sparse_lookup(df, "contract_id", sc, "sales_contract_id"),
+                         "contract_delivery_id", sd, "sales_delivery_id")
+    return (sold
             .join(stock, F.col("account_id_stock") == F.col("_stock_id"), "left")
             .drop("_stock_id")
             .withColumns({
