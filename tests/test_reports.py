@@ -88,3 +88,13 @@ def test_register_reports_counts_match(spark, small):
     counts = {r.view_name: r.row_count for r in jobs.register_reports(spark, small).collect()}
     assert counts["v_overdue_orders"] == jobs.overdue_orders(spark, small).count()
     assert spark.table("v_material_journey").count() == counts["v_material_journey"]
+
+
+def test_material_journey_adds_the_state_of_the_order_line(spark):
+    columns = [*reports.JOURNEY_PACK_COLUMNS, "order_line_id"]
+    packs = spark.createDataFrame([tuple(f"{c}-{i}" if c != "order_line_id" else line for c in columns) for i, line in enumerate((5, 5, 9, None))],
+                                  ", ".join(f"{c} {'int' if c == 'order_line_id' else 'string'}" for c in columns))
+    lines = spark.createDataFrame([(5, 1, 12, 40), (6, 0, -3, 100)], "order_line_id int, is_overdue int, days_since_due int, fulfillment_pct int")
+    found = {r.product_id: tuple(r)[1:] for r in reports.material_journey(packs, lines).collect()}
+    state = {0: (1, 12, 40), 1: (1, 12, 40), 2: (None,) * 3, 3: (None,) * 3}
+    assert found == {f"product_id-{i}": (*[f"{c}-{i}" for c in reports.JOURNEY_PACK_COLUMNS[1:]], *s) for i, s in state.items()}
