@@ -76,7 +76,9 @@ def balanced_shards(spark: SparkSession, documents: DataFrame, shards: int) -> D
     groups = documents.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
     parts = F.when(F.col("members") > total // shards, F.ceil(F.col("members") / part_size)).otherwise(1)
     part = F.pmod(F.xxhash64("id"), parts)
-    linked = documents.join(groups, "link", "left").select("id", F.when(F.col("members") > 1, F.xxhash64("link", part)).alias("link"))
+    # Documents without a link take no part in the joins on it, which would send them all to one task.
+    alone = documents.where("link is null").select("id", F.lit(None).cast("long").alias("link"))
+    linked = documents.where("link is not null").join(groups, "link", "left").select("id", F.when(F.col("members") > 1, F.xxhash64("link", part)).alias("link")).union(alone)
     large = groups.where((F.col("members") > part_size) & (F.col("members") <= total // shards)).orderBy(F.desc("members"), "link").limit(shards)
     large = large.select(F.xxhash64("link", F.lit(0).cast("long")).alias("link"), "members").collect()  # one for each shard at most
     homes = F.broadcast(spark.createDataFrame([(row["link"], i) for i, row in enumerate(large)], "link long, home int"))
@@ -89,8 +91,8 @@ def balanced_shards(spark: SparkSession, documents: DataFrame, shards: int) -> D
     while True:
         votes = placed.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("n"))
         chosen = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard"))["shard"].alias("target"))
-        voted = placed.join(chosen, "link", "left").withColumn("target", F.when(F.col("link").isNull(), F.lit(-1)).otherwise(F.col("target")))
-        voted = write_once(spark, voted.select("id", "link", "shard", "target"), "votes")
+        voted = placed.where("link is not null").join(chosen, "link").select("id", "link", "shard", "target")
+        voted = write_once(spark, voted.union(placed.where("link is null").select("id", "link", "shard", F.lit(-1))), "votes")
         wanted, free = np.zeros((shards, shards), dtype=np.int64), np.zeros(shards, dtype=np.int64)
         for row in voted.where("shard != target").groupBy("shard", "target").count().collect():  # a row for each pair of shards
             if row["target"] < 0:
