@@ -24,6 +24,7 @@ EDITED = 5  # one word of so many may be edited
 NOT_A_WORD = "[^\\p{L}\\p{M}\\p{N}]+"
 UNSPACED = "([\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]\\p{M}*)"  # each letter counts as a word
 MAY_BE_UNSPACED = "[^\\x{0}-\\x{DFF}]"  # a quick test that the texts in most scripts fail
+PARITIES = [f"odd{i}" for i in range(4)]  # of 64 parts of the words each: enough to tell lines of 250 words apart
 
 
 def _signs(words: Column) -> Column:
@@ -42,7 +43,7 @@ def _signs(words: Column) -> Column:
 
 def _with_first_pairs(classes: DataFrame) -> DataFrame:
     """Add pairs: the first pairs of neighbouring words of which like lines share one, longest first;
-    and odd: which of 64 parts hold an odd number of words.
+    and own: its length, and which of 256 parts hold an odd number of its words.
 
     A line of n words differs from a like one in n / 4 edits at most, as that one may be longer.
     """
@@ -54,8 +55,16 @@ def _with_first_pairs(classes: DataFrame) -> DataFrame:
     pairs = F.zip_with("codes", F.slice("codes", 2, F.size("codes")), ranked)
     wanted = 2 * F.floor(F.size("codes") / (EDITED - 1)).cast("int") + 1
     first = F.slice(F.sort_array(pairs, asc=False), 1, F.least(wanted, F.size("codes") - 1))
-    odd = F.aggregate("codes", F.lit(0).cast("long"), lambda held, word: held.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))))
-    return coded.withColumn("pairs", first).withColumn("odd", odd).drop("codes")
+
+    def parity(part: int) -> Column:
+        def flipped(held: Column, word: Column) -> Column:
+            inside = (F.shiftright(word, 6).bitwiseAND(len(PARITIES) - 1) == part).cast("long")
+            return held.bitwiseXOR(F.call_function("shiftleft", inside, word.bitwiseAND(63).cast("int")))
+
+        return F.aggregate("codes", F.lit(0).cast("long"), flipped)
+
+    own = F.struct(F.size("codes").alias("n"), *[parity(part).alias(name) for part, name in enumerate(PARITIES)])
+    return coded.withColumn("pairs", first).withColumn("own", own).drop("codes")
 
 
 def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -70,7 +79,8 @@ def _lines(documents: DataFrame, key: str, text: str) -> DataFrame:
 def _may_be_alike(one: str, other: str) -> Column:
     """False only for lines that are not alike: an edit changes two parities and the length by one at most."""
     a, b = F.col(one), F.col(other)
-    edits = F.greatest(F.abs(a["n"] - b["n"]), F.bit_count(a["odd"].bitwiseXOR(b["odd"])) / 2)
+    flipped = sum(F.bit_count(a[name].bitwiseXOR(b[name])) for name in PARITIES)
+    edits = F.greatest(F.abs(a["n"] - b["n"]), flipped / 2)
     return edits * EDITED <= F.greatest(a["n"], b["n"])
 
 
@@ -78,23 +88,26 @@ def _groups(spark: SparkSession, classes: DataFrame) -> DataFrame:
     """The connected groups of classes whose words are alike in their order, as class and component.
 
     Of the classes that share a pair of words, all are first compared with the most frequent one only.
-    Its edited copies are one group then, and pairs are formed only of classes that are not yet connected.
+    Its edited copies are one group then, and of the others, pairs are formed only of classes that are not
+    yet connected.
     """
     compared = _with_first_pairs(classes.where(F.length("signs") >= EDITED - 1))
+    sketches = write_once(spark, compared.select("class", "own"), "line-sketches")
     bucket = Window.partitionBy("key")
-    # Most pairs of words occur once. Their rows go before those of the others get what is known of their lines.
-    dealt = compared.select("class", F.explode(F.array_distinct("pairs")).alias("key")).withColumn("members", F.count("*").over(bucket)).where("members > 1").drop("members")
-    shared = write_once(spark, dealt, "line-keys")
-    centre = F.max(F.struct("copies", "class", "own")).over(bucket).alias("centre")
-    dealt = write_once(spark, shared.join(compared.select("class", "copies", F.struct(F.length("signs").alias("n"), "odd").alias("own")), "class").select("key", "class", "own", centre), "line-buckets")
-    discard(spark, shared)
-
-    stars = dealt.where((F.col("class") != F.col("centre.class")) & _may_be_alike("own", "centre.own")).select(F.least("class", "centre.class").alias("a"), F.greatest("class", "centre.class").alias("b"))
-    links = write_once(spark, _verified(classes, stars.distinct()), "line-links")
+    keys = compared.select("class", "copies", F.explode(F.array_distinct("pairs")).alias("key"))
+    centre = F.max(F.struct("copies", "class")).over(bucket)["class"].alias("centre")
+    keys = keys.select("key", "class", centre, F.count("*").over(bucket).alias("members"))
+    dealt = write_once(spark, keys.where("members > 1 AND class != centre"), "line-keys")  # most pairs of words occur once
+
+    stars = dealt.select(F.least("class", "centre").alias("a"), F.greatest("class", "centre").alias("b")).distinct()
+    side = lambda node: sketches.select(F.col("class").alias(node), F.col("own").alias(f"own_{node}"))
+    stars = stars.join(side("a"), "a").join(side("b"), "b").where(_may_be_alike("own_a", "own_b")).select("a", "b")
+    links = write_once(spark, _verified(classes, stars), "line-links")
     found = components(spark, links)
 
-    placed = write_once(spark, dealt.drop("centre").join(found.withColumnRenamed("node", "class"), "class", "left").withColumn("component", F.coalesce("component", "class")), "line-buckets")
-    discard(spark, dealt, links)
+    rest = dealt.where("members > 2").select("key", "class").join(sketches, "class").join(found.withColumnRenamed("node", "class"), "class", "left")
+    placed = write_once(spark, rest.withColumn("component", F.coalesce("component", "class")), "line-buckets")
+    discard(spark, dealt, links, sketches)
     other = apart_from_largest(placed, "key").select("key", F.col("class").alias("class2"), F.col("own").alias("own2"), F.col("component").alias("component2"))
     met = placed.join(other, (placed["key"] == other["key"]) & (F.col("component") != F.col("component2")) & _may_be_alike("own", "own2"))
     pairs = met.select(F.least("class", "class2").alias("a"), F.greatest("class", "class2").alias("b")).distinct()
