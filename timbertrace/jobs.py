@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import costs, lineage, models, quality
-from .plans import analytics, balance, facts, history, ledgers, refresh, reports
+from .plans import analytics, balance, facts, history, ledgers, receipts, refresh, reports
 from .session import run_folder
 from .streaming import log_streams
 from .sources.schemas import SOURCE_KEYS, SOURCE_TABLES
@@ -429,3 +429,13 @@ def order_backlog_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def supply_demand_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Supply, demand and running balance per article and date."""
     return balance.supply_demand_balance(_sources(spark, source_dir))
+
+
+def orphan_line_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order line and supplier proposed for each pack without a usable line."""
+    return receipts.orphan_line_proposals(_sources(spark, source_dir))
+
+
+def unbilled_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrived packs without an invoice, valued per supplier and contract."""
+    return receipts.unbilled_receipts(_sources(spark, source_dir))
