@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from timbertrace.plans import facts, refresh
+from timbertrace.sources.buckets import BucketedTable
 from timbertrace.sources.store import MartStore
 from timbertrace.sources.tables import load_sources
 
@@ -108,19 +109,19 @@ def test_clustered_layout_reads_back_and_prunes(spark, small, scratch):
 def test_upsert_equals_full_rebuild(spark, small, scratch):
     s = load_sources(spark, small)
     cutoff = "2026-06-01 00:00:00"
-    store = MartStore(spark, scratch)
+    table = BucketedTable(spark, scratch, "product_id", ids_per_bucket=50)
     changed = refresh.changed_products(s["product"], cutoff).select("id")
     # The stored state lacks the changed packs entirely, so every changed pack is inserted.
     stale = facts.purchase_material_products(s).join(
         changed.withColumnRenamed("id", "product_id"), "product_id", "left_anti")
-    store.replace("purchase_material_products", stale)
-    report = refresh.upsert_material_products(store, s, cutoff)
+    table.replace(stale)
+    report = refresh.upsert_material_products(table, s, cutoff)
     assert report.filter("rows_removed > 0").count() == 0
     full = facts.purchase_material_products(s)
-    merged = store.read("purchase_material_products").select(*full.columns)
+    merged = table.read().select(*full.columns)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    refresh.upsert_material_products(store, s, cutoff)
-    again = store.read("purchase_material_products").select(*full.columns)
+    refresh.upsert_material_products(table, s, cutoff)
+    again = table.read().select(*full.columns)
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import timestamp_literal
+from ..sources.buckets import BucketedTable
 from ..sources.jdbc import write_jdbc
 from ..sources.store import MartStore
 from ..sources.tables import Sources
@@ -195,40 +196,14 @@ def changed_products(products: DataFrame, cutoff: str | datetime) -> DataFrame:
     return products.filter((F.col("wr_modified") >= c) | (F.col("wr_created") >= c))
 
 
-def merge_packs(store: MartStore, name: str, current_rows: DataFrame,
-                changed_ids: DataFrame) -> DataFrame:
-    """Replaces the stored rows of every changed pack by its current rows and
-    commits the result as a new version; returns rows removed and inserted per
-    changed pack (only packs with either above 0).
-
-    The merge is copy-on-write: untouched rows are carried over by an anti join,
-    so readers switch from the old version to the merged one in one commit.
-    """
-    stored = store.read(name)
-    ids = changed_ids.select(F.col(changed_ids.columns[0]).alias("product_id")).distinct()
-    kept = stored.join(ids, "product_id", "left_anti")
-    merged = kept.unionByName(current_rows.select(*stored.columns))
-    removed = (stored.join(ids, "product_id", "left_semi").groupBy("product_id")
-               .agg(F.count(F.lit(1)).alias("rows_removed")))
-    inserted = current_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
-    report = (ids.join(removed, "product_id", "left").join(inserted, "product_id", "left")
-              .select("product_id",
-                      F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed"),
-                      F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"))
-              .filter((F.col("rows_removed") > 0) | (F.col("rows_inserted") > 0)))
-    store.replace(name, merged)
-    # The report reads the previous version, whose files never change, so it
-    # stays valid after the commit.
-    return report
-
-
-def upsert_material_products(store: MartStore, sources: Sources, cutoff: str | datetime,
+def upsert_material_products(table: BucketedTable, sources: Sources, cutoff: str | datetime,
                              own_stock_id: int = 1) -> DataFrame:
-    """Incremental refresh of the stored pack fact: packs changed or created
-    since ``cutoff`` get their current rows; all other stored rows stay."""
+    """Incremental refresh of the stored pack fact: packs changed or created since
+    ``cutoff`` get their current rows, and only the buckets that hold them are
+    rewritten. Returns the rows removed and inserted per changed pack."""
     changed = changed_products(sources["product"], cutoff)
     current = facts.purchase_material_products(sources, own_stock_id, products=changed)
-    return merge_packs(store, PACKS, current, changed.select("id"))
+    return table.merge(current, changed.select("id"))
 
 
 def status_changes(old: DataFrame, new: DataFrame) -> DataFrame:
