@@ -3,6 +3,8 @@ restart with more files arriving."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from timbertrace.operators.quality import late_rows
@@ -64,3 +66,20 @@ def test_replayed_batch_is_read_once(spark, scratch):
     table.write(rows, 0)
     table.write(rows, 1)
     assert table.read().count() == 2
+
+
+def test_latest_events_are_updated_in_place(spark, scratch):
+    moment = lambda day: dt.datetime(2026, 5, day)
+    batches = [
+        [(1, 7, "cut", 1, moment(3)), (2, 8, "moved", 2, moment(3)), (3, None, "login", 2, moment(3)), (4, 7, "dried", 1, moment(4))],
+        [(5, 7, "dated back", 3, moment(1)), (6, 25, None, None, moment(5))],
+        [(7, 25, "sold", 1, moment(6)), (8, 9, "cut", 1, moment(6))],
+    ]
+    columns = "id bigint, product_id bigint, description string, user_id bigint, wr_created timestamp_ntz"
+    for rows in batches:  # the stream stops after each file and is started again
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        stream = spark.readStream.schema(columns).parquet(f"{scratch}/log")
+        table = ls.run_latest_events(stream, f"{scratch}/latest", f"{scratch}/checkpoint", ids_per_bucket=10)
+    assert sorted(tuple(r) for r in table.read().collect()) == [
+        (7, 5, "dated back", 3, moment(1), 3), (8, 2, "moved", 2, moment(3), 1),
+        (9, 8, "cut", 1, moment(6), 1), (25, 7, "sold", 1, moment(6), 2)]

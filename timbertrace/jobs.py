@@ -370,11 +370,10 @@ def work_entry_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pack_latest_event_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest audit event of every pack, one stored row each."""
     run = run_folder(spark, "latest_events")
-    updates = log_streams.latest_event_updates(_log_stream(spark, source_dir))
-    table = log_streams.run_update_stream(updates, log_streams.LATEST_SCHEMA, f"{run}/output",
-                                          f"{run}/checkpoint")
-    return log_streams.latest_per_key(table.read(), "product_id")
+    table = log_streams.run_latest_events(_log_stream(spark, source_dir), f"{run}/output", f"{run}/checkpoint")
+    return table.read(log_streams.LATEST_SCHEMA)
 
 
 def late_log_rows_stream(spark: SparkSession, source_dir: str) -> DataFrame:

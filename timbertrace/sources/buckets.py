@@ -15,6 +15,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "id_range bigint, version string, committed_at_us bigint, filled boolean"
 
@@ -42,8 +43,11 @@ class BucketedTable:
         current = last.filter("last.filled").select("id_range", "last.version").collect()  # one row for each bucket
         return {r["id_range"]: f"{self.folder}/{r['version']}/id_range={r['id_range']}" for r in current}
 
-    def read(self) -> DataFrame:
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The current rows. A table without any is empty if its schema is given, else an error."""
         files = self.files()
+        if not files and schema is not None:
+            return self.spark.createDataFrame([], schema)
         if not files:
             raise FileNotFoundError(f"no stored rows under {self.folder}")
         return self.spark.read.parquet(*files.values())

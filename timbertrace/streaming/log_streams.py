@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import timestamp_literal
 from ..operators.quality import late_rows
+from ..sources.buckets import BucketedTable
 from ..sources.schemas import SOURCE_SCHEMAS
 
 LOG_SCHEMA = SOURCE_SCHEMAS["product_log"]
@@ -239,6 +240,28 @@ def latest_event_updates(stream: DataFrame) -> DataFrame:
                     F.col("_last.wr_created").alias("wr_created"), "events"))
 
 
+def run_latest_events(stream: DataFrame, output: str, checkpoint: str, *, ids_per_bucket: int = 1_000_000,
+                      available_now: bool = True) -> BucketedTable:
+    """Keeps one stored row per pack: each batch replaces the rows of the packs it touches.
+
+    A batch brings whole totals, not differences, so one that is repeated after a stop stores the same rows again.
+    The table is in the folder table of ``output``; the rows that each batch brought stay in changes.
+    """
+    table = BucketedTable(stream.sparkSession, f"{output}/table", "product_id", ids_per_bucket)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        path = f"{output}/changes/{epoch}-{uuid.uuid4().hex}"  # the merge reads the rows more than once
+        batch.select(*LATEST_SCHEMA.fieldNames()).write.parquet(path)
+        rows = stream.sparkSession.read.schema(LATEST_SCHEMA).parquet(path)
+        table.merge(rows, rows.select("product_id"))
+
+    writer = latest_event_updates(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        _run(query)
+    return table
+
+
 # --------------------------------------------------------------------------- late rows
 
 _LATE = T.StructType([T.StructField("id", T.LongType()), T.StructField("product_id", T.LongType()),
