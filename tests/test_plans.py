@@ -38,3 +38,9 @@ def test_summary_reads_only_the_relations_it_needs(spark, small):
     scans = set(re.findall(r"Location: InMemoryFileIndex \[\S*/(\w+)\.parquet\]", plan))
     assert scans == {"product", "product_piece", "account"}
     assert plan.count("/product_piece.parquet]") == 1  # the unread mixed-length flag needs no second scan
+
+
+def test_registered_reports_read_stored_facts(spark, small):
+    jobs.register_reports(spark, small)
+    for view in ("v_material_availability", "v_material_journey", "v_overdue_orders"):
+        assert not re.search(r"/(product|contract_delivery)\.parquet\]", plan_text(spark.table(view)))
