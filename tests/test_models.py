@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -39,3 +40,23 @@ def test_lead_time_beats_the_median(spark, medium):
     errors = holdout.agg(F.avg(F.abs(F.col("predicted_days") - F.col("y"))).alias("model"),
                          F.avg(F.abs(F.lit(median) - F.col("y"))).alias("median")).first()
     assert errors["model"] <= 0.8 * errors["median"]
+
+
+class Fitted(Exception):
+    pass
+
+
+@pytest.mark.parametrize("job, estimator", [("late_arrival_risk", "GBTClassifier")])
+def test_features_are_no_wider_with_more_suppliers(spark, small, monkeypatch, job, estimator):
+    widths = []
+
+    def fit(self, rows, params=None):
+        widths.append(len(rows.first()["features"]))
+        raise Fitted
+
+    monkeypatch.setattr(getattr(models, estimator), "fit", fit)
+    lines = _lines(spark, small)
+    for suppliers in (1, 1000):
+        with pytest.raises(Fitted):
+            getattr(models, job)(lines.withColumn("supplier_id", F.col("order_line_id") % suppliers))
+    assert widths[0] == widths[1]

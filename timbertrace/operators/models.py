@@ -10,9 +10,8 @@ is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,7 @@ from ..session import shared_dir
 CATEGORICAL = ["supplier_key", "species_name", "grade_name"]
 NUMERIC = ["height", "width", "length", "ordered_meters", "ordered_packs", "ordered_volume",
            "order_line_number"]
+PRIOR_ROWS = 20  # how many rows of the overall mean each category's own mean is mixed with
 
 
 def line_features(lines: DataFrame) -> DataFrame:
@@ -55,17 +55,31 @@ def line_features(lines: DataFrame) -> DataFrame:
     return features.checkpoint()
 
 
-def _feature_stages() -> tuple[list, list[str]]:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
+def _with_rates(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
+    """Adds one number per category: the mean label of its fitted rows, drawn towards the mean of all.
+
+    A column for each supplier would make every row as wide as the list of suppliers is long. Categories
+    without a fitted row have the mean of all.
+    """
+    mean = fit_rows.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    for c in CATEGORICAL:
+        rate = (F.sum("label") + PRIOR_ROWS * mean) / (F.count(F.lit(1)) + PRIOR_ROWS)
+        rates = fit_rows.groupBy(c).agg(rate.alias(f"f_{c}"))
+        rows = rows.join(rates, c, "left").withColumn(f"f_{c}", F.coalesce(f"f_{c}", F.lit(mean)))
+    return rows
+
+
+def _assembled(fit_rows: DataFrame, to_score: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with ``features``, whose length depends on no table; stored, as fitting scans them often."""
     numeric = (["f_due_day", "f_due_month", "f_due_weekday", "f_sent_day", "f_planned_lead",
                 "f_due_missing", "f_sent_missing"]
                + [f"f_{c}" for c in NUMERIC] + [f"f_{c}_missing" for c in NUMERIC])
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + numeric,
-                                outputCol="features")
-    return [*indexers, encoder, assembler], numeric
+    assembler = VectorAssembler(inputCols=[f"f_{c}" for c in CATEGORICAL] + numeric, outputCol="features")
+    rows = (fit_rows.withColumn("fitted", F.lit(True))
+            .unionByName(to_score.withColumn("fitted", F.lit(False)), allowMissingColumns=True))
+    rows = (assembler.transform(_with_rates(rows, fit_rows))
+            .select("order_line_id", "holdout", "label", "fitted", "features").checkpoint())
+    return rows.filter("fitted"), rows.filter("NOT fitted")
 
 
 def _split(training: DataFrame, scoring: DataFrame, holdout_modulus: int):
@@ -92,10 +106,9 @@ def late_arrival_risk(lines: DataFrame, holdout_modulus: int = 5, seed: int = 7)
     scoring = _one_per_line(feats.filter((F.col("pending_meters") > 0) & not_true("is_finished")
                                          & F.col("first_arrival_date").isNull()))
     fit_rows, to_score = _split(training, scoring, holdout_modulus)
-    stages, _ = _feature_stages()
-    model = Pipeline(stages=[*stages, GBTClassifier(labelCol="label", featuresCol="features",
-                                                    maxIter=30, maxDepth=4, stepSize=0.2,
-                                                    seed=seed)]).fit(fit_rows)
+    fit_rows, to_score = _assembled(fit_rows, to_score)
+    model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.2,
+                          seed=seed).fit(fit_rows)
     scored = model.transform(to_score)
     return scored.select("order_line_id", "holdout",
                          vector_to_array("probability")[1].cast("double").alias("late_probability"))
@@ -112,9 +125,8 @@ def lead_time_forecast(lines: DataFrame, holdout_modulus: int = 5, seed: int = 7
                                          & (F.col("pending_meters") > 0) & not_true("is_finished")
                                          & F.col("first_arrival_date").isNull()))
     fit_rows, to_score = _split(training, scoring, holdout_modulus)
-    stages, _ = _feature_stages()
-    model = Pipeline(stages=[*stages, GBTRegressor(labelCol="label", featuresCol="features",
-                                                   maxIter=30, maxDepth=4, stepSize=0.2,
-                                                   lossType="absolute", seed=seed)]).fit(fit_rows)
+    fit_rows, to_score = _assembled(fit_rows, to_score)
+    model = GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.2,
+                         lossType="absolute", seed=seed).fit(fit_rows)
     return model.transform(to_score).select("order_line_id", "holdout",
                                             F.col("prediction").cast("double").alias("predicted_days"))
