@@ -5,7 +5,7 @@ from __future__ import annotations
 from timbertrace import jobs
 from timbertrace.operators.costs import produced_pack_cost
 
-from .helpers import table
+from .helpers import plan_text, table
 
 
 def costs(spark, packs, prices=((1, 100), (2, 50), (3, None))):
@@ -49,3 +49,7 @@ def test_every_produced_pack_of_an_extract_has_one_row(spark, small):
     rows = jobs.produced_pack_cost(spark, small).collect()
     assert sorted(r.product_id for r in rows) == sorted(r.id for r in made.collect())
     assert any(r.complete for r in rows) and all(r.cost is not None for r in rows if r.complete)
+
+
+def test_no_table_of_jobs_is_collected_for_a_broadcast(spark, small):
+    assert "Broadcast" not in plan_text(jobs.produced_pack_cost(spark, small))

@@ -5,6 +5,8 @@ by their volume, and these may feed other jobs. Costs therefore travel along the
 is far smaller than the table of packs: each round passes on the costs of all jobs whose inputs are
 settled, so there are as many rounds as the longest chain has jobs. Jobs that take in their own packs
 over any chain are never settled, nor are the jobs after them.
+
+The tables of jobs are joined by sorting. A broadcast would collect them on the driver in every round.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def _packs(products: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.when(bought, F.col("purchase_contract_row_id")).alias("line"))
     packs = packs.filter(F.col("used_by").isNotNull() | F.col("made_by").isNotNull())
     prices = deliveries.select(F.col("id").alias("_line"), F.col("price_m3").cast("double").alias("_price"))
-    priced = (packs.filter(F.col("line").isNotNull()).join(prices, F.col("line") == F.col("_line"), "left")
+    priced = (packs.filter(F.col("line").isNotNull()).join(prices.hint("merge"), F.col("line") == F.col("_line"), "left")
               .select(*packs.columns, (F.col("volume") * F.col("_price")).alias("cost")))
     return priced.unionByName(packs.filter(F.col("line").isNull()).withColumn("cost", F.lit(None).cast("double")))
 
@@ -35,7 +37,7 @@ def _links(packs: DataFrame, totals: DataFrame) -> DataFrame:
     links = (packs.filter(F.col("made_by").isNotNull() & F.col("used_by").isNotNull())
              .groupBy(F.col("made_by").alias("source"), F.col("used_by").alias("target"))
              .agg(F.sum("volume").alias("_volume"), (F.count("volume") == F.count(F.lit(1))).alias("_measured")))
-    return (links.join(totals, F.col("source") == F.col("made_by"), "left")
+    return (links.join(totals.hint("merge"), F.col("source") == F.col("made_by"), "left")
             .select("source", "target", F.when(F.col("total") != 0, F.col("_volume") / F.col("total")).alias("share"),
                     (F.col("_measured") & F.coalesce(F.col("total") != 0, F.lit(False))).alias("measured")))
 
@@ -47,19 +49,19 @@ def job_costs(packs: DataFrame, links: DataFrame) -> DataFrame:
            .agg(F.sum("cost").alias("cost"), (F.count_if(F.col("cost").isNull() & F.col("made_by").isNull()) == 0).alias("complete")))
     waiting = links.groupBy(F.col("target").alias("job")).agg(F.count(F.lit(1)).alias("waiting"))
     makers = packs.filter(F.col("made_by").isNotNull()).select(F.col("made_by").alias("job")).distinct()
-    jobs = (own.join(makers, "job", "full").join(waiting, "job", "left")
+    jobs = (own.join(makers.hint("merge"), "job", "full").join(waiting.hint("merge"), "job", "left")
             .select("job", "cost", F.coalesce("complete", F.lit(True)).alias("complete"),
                     F.coalesce("waiting", F.lit(0)).alias("waiting"), F.lit(False).alias("passed_on")).checkpoint())
     while True:
         settled = jobs.filter((F.col("waiting") == 0) & ~F.col("passed_on"))
         if settled.isEmpty():
             break
-        passed = (links.join(settled.select(F.col("job").alias("source"), "cost", "complete"), "source")
+        passed = (links.join(settled.select(F.col("job").alias("source"), "cost", "complete").hint("merge"), "source")
                   .groupBy(F.col("target").alias("job"))
                   .agg(F.count(F.lit(1)).alias("_links"), F.sum(F.col("share") * F.col("cost")).alias("_cost"),
                        F.min(F.col("complete") & F.col("measured") & F.col("cost").isNotNull()).alias("_complete")))
         more = F.coalesce(F.col("cost") + F.col("_cost"), "cost", "_cost")
-        jobs = (jobs.join(passed, "job", "left")
+        jobs = (jobs.join(passed.hint("merge"), "job", "left")
                 .select("job", more.alias("cost"), (F.col("complete") & F.coalesce("_complete", F.lit(True))).alias("complete"),
                         (F.col("waiting") - F.coalesce("_links", F.lit(0))).alias("waiting"),
                         (F.col("waiting") == 0).alias("passed_on")).checkpoint())
@@ -77,7 +79,7 @@ def produced_pack_cost(products: DataFrame, deliveries: DataFrame) -> DataFrame:
     made = packs.filter(F.col("made_by").isNotNull())
     totals = made.groupBy("made_by").agg(F.sum("volume").alias("total"))
     jobs = job_costs(packs, _links(packs, totals).checkpoint())
-    jobs = jobs.join(totals, F.col("job") == F.col("made_by")).select("job", F.col("cost").alias("_job_cost"), F.col("complete").alias("_complete"), "total")
+    jobs = jobs.join(totals.hint("merge"), F.col("job") == F.col("made_by")).select("job", F.col("cost").alias("_job_cost"), F.col("complete").alias("_complete"), "total")
     cost = F.when(F.col("total") != 0, F.col("_job_cost") * F.col("volume") / F.col("total"))
-    return (made.drop("cost").join(jobs, F.col("made_by") == F.col("job")).withColumn("cost", cost)
+    return (made.drop("cost").join(jobs.hint("merge"), F.col("made_by") == F.col("job")).withColumn("cost", cost)
             .select("product_id", F.col("made_by").alias("job_id"), "cost", (F.col("cost").isNotNull() & F.col("_complete")).alias("complete")))
