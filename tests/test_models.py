@@ -46,7 +46,7 @@ class Fitted(Exception):
     pass
 
 
-@pytest.mark.parametrize("job, estimator", [("late_arrival_risk", "GBTClassifier")])
+@pytest.mark.parametrize("job, estimator", [("late_arrival_risk", "GBTClassifier"), ("lead_time_forecast", "GBTRegressor")])
 def test_features_are_no_wider_with_more_suppliers(spark, small, monkeypatch, job, estimator):
     widths = []
 
