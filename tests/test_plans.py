@@ -44,3 +44,19 @@ def test_registered_reports_read_stored_facts(spark, small):
     jobs.register_reports(spark, small)
     for view in ("v_material_availability", "v_material_journey", "v_overdue_orders"):
         assert not re.search(r"/(product|contract_delivery)\.parquet\]", plan_text(spark.table(view)))
+
+
+def test_packs_are_shuffled_without_the_columns_of_their_order_line(spark, small):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "500"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = plan_text(jobs.purchase_material_products(spark, small))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    packs = [columns for columns in moved if "purchase_waybill_id#" in columns]
+    # Only the lookups in code lists, which are small enough to be broadcast as a rule, may come later.
+    assert packs and not any("purchase_order_number#" in columns and "cert_id#" not in columns for columns in packs)
