@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from timbertrace.llm import (bpe, components, embedding_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, packing,
@@ -144,6 +145,22 @@ def test_groups_of_lines_equal_brute_force(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in line_dedup.deduplicate(spark, docs).collect()} == {i: int(first != i) for i, first in wanted.items()}
 
 
+def test_like_lines_share_one_of_few_pairs_of_words(spark):
+    rng, lines = random.Random(5), []
+    for n in range(4, 64):
+        for kind in ("replace", "remove", "mixed"):
+            line = [f"{'x' * rng.randint(1, 9)}{rng.randrange(10 ** 6)}" for _ in range(n)]
+            copy = list(line)
+            for at in sorted(rng.sample(range(n), n // 5), reverse=True):
+                copy[at : at + 1] = [] if kind == "remove" or kind == "mixed" and rng.random() < 0.5 else [f"new{rng.randrange(10 ** 6)}"]
+            lines += [(len(lines), line), (len(lines) + 1, copy)]
+    classes = spark.createDataFrame(lines, "class long, words array<string>").withColumn("signs", line_dedup._signs(F.col("words")))
+    pairs = {r["class"]: r["pairs"] for r in line_dedup._with_first_pairs(classes).collect()}
+    for i, line in lines[::2]:
+        assert len(pairs[i]) <= 2 * len(line) / 5 + 1.4
+        assert len(lines[i + 1][1]) < 4 or set(pairs[i]) & set(pairs[i + 1])
+
+
 def test_no_line_with_three_of_ten_words_replaced_is_removed(spark):
     rows = [(2 * i + k, " ".join([*(f"{'own' if k else 'its'}{i}x{j}" for j in range(3)), *(f"w{i}x{j}" for j in range(7))])) for i in range(4000) for k in (0, 1)]
     assert line_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0").isEmpty()
