@@ -60,3 +60,19 @@ def test_features_are_no_wider_with_more_suppliers(spark, small, monkeypatch, jo
         with pytest.raises(Fitted):
             getattr(models, job)(lines.withColumn("supplier_id", F.col("order_line_id") % suppliers))
     assert widths[0] == widths[1]
+
+
+@pytest.mark.parametrize("job, estimator", [("late_arrival_risk", "GBTClassifier"), ("lead_time_forecast", "GBTRegressor")])
+def test_more_lines_are_fitted_in_more_parts(spark, small, monkeypatch, job, estimator):
+    parts = []
+
+    def fit(self, rows, params=None):
+        parts.append((rows.count(), rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]))
+        raise Fitted
+
+    monkeypatch.setattr(getattr(models, estimator), "fit", fit)
+    monkeypatch.setattr(models, "PART_ROWS", 5, raising=False)
+    with pytest.raises(Fitted):
+        getattr(models, job)(_lines(spark, small))
+    [(fitted, largest)] = parts
+    assert fitted > 20 and largest <= fitted / 2

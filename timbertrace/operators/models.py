@@ -24,6 +24,7 @@ CATEGORICAL = ["supplier_key", "species_name", "grade_name"]
 NUMERIC = ["height", "width", "length", "ordered_meters", "ordered_packs", "ordered_volume",
            "order_line_number"]
 PRIOR_ROWS = 20  # how many rows of the overall mean each category's own mean is mixed with
+PART_ROWS = 50_000  # stored rows that one task reads, about
 
 
 def line_features(lines: DataFrame) -> DataFrame:
@@ -52,7 +53,13 @@ def line_features(lines: DataFrame) -> DataFrame:
     # Fitting scans its input many times; one checkpoint in the shared folder
     # replaces recomputing the order-line fact on every pass.
     shared_dir(lines.sparkSession)
-    return features.checkpoint()
+    return _stored(features, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _stored(rows: DataFrame, parts: int) -> DataFrame:
+    """A checkpoint in even parts. Left alone, Spark merges parts by their compressed size in the
+    shuffle before, of which the stored rows are a multiple."""
+    return rows.repartition(parts, "order_line_id").checkpoint()
 
 
 def _with_rates(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
@@ -77,8 +84,9 @@ def _assembled(fit_rows: DataFrame, to_score: DataFrame) -> tuple[DataFrame, Dat
     assembler = VectorAssembler(inputCols=[f"f_{c}" for c in CATEGORICAL] + numeric, outputCol="features")
     rows = (fit_rows.withColumn("fitted", F.lit(True))
             .unionByName(to_score.withColumn("fitted", F.lit(False)), allowMissingColumns=True))
-    rows = (assembler.transform(_with_rates(rows, fit_rows))
-            .select("order_line_id", "holdout", "label", "fitted", "features").checkpoint())
+    parts = 1 + rows.count() // PART_ROWS
+    rows = _stored(assembler.transform(_with_rates(rows, fit_rows))
+                   .select("order_line_id", "holdout", "label", "fitted", "features"), parts)
     return rows.filter("fitted"), rows.filter("NOT fitted")
 
 
