@@ -43,3 +43,18 @@ def test_unfinished_merge_is_never_read(spark, scratch):
     assert rows(table.read()) == [(1, 1, "old")]
     table.merge(_frame(spark), spark.createDataFrame([], "id bigint"))
     assert rows(table.read()) == [(1, 1, "old")]
+
+
+def test_merge_moves_stored_rows_once_and_keeps_those_without_an_id(spark, scratch, monkeypatch):
+    table = BucketedTable(spark, scratch, "pack", ids_per_bucket=10)
+    table.replace(_frame(spark, (None, 1, "old"), (1, 1, "old"), (2, 1, "old")))
+    plans, write = [], BucketedTable._write
+
+    def noted(self, rows, buckets):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, rows, buckets)
+
+    monkeypatch.setattr(BucketedTable, "_write", noted)
+    table.merge(_frame(spark, (1, 1, "new")), spark.createDataFrame([(1,), (None,)], "id bigint"))
+    assert rows(table.read()) == rows(_frame(spark, (None, 1, "old"), (1, 1, "new"), (2, 1, "old")))
+    assert "Join" not in plans[0] and plans[0].count("hashpartitioning(id_range") == 1

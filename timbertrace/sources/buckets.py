@@ -13,7 +13,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,11 +52,15 @@ class BucketedTable:
             raise FileNotFoundError(f"no stored rows under {self.folder}")
         return self.spark.read.parquet(*files.values())
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with their bucket, each bucket in one partition."""
+        return rows.withColumn("id_range", self._bucket()).repartition("id_range")
+
     def _write(self, rows: DataFrame, buckets: set[int]) -> None:
-        """Store ``rows`` as the whole content of ``buckets`` and of any other bucket they fall into."""
+        """Store ``rows``, which are dealt, as the whole content of ``buckets`` and of any other bucket they fall into."""
         version = f"v-{time.time_ns() // 1000:016d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.folder}/{version}"
-        rows.withColumn("id_range", self._bucket()).repartition("id_range").write.partitionBy("id_range").parquet(path)
+        rows.write.partitionBy("id_range").parquet(path)
         filled = {r[0] for r in self.spark.read.schema("id_range bigint").parquet(path).distinct().collect()}
         now = time.time_ns() // 1000
         records = [(bucket, version, now, bucket in filled) for bucket in sorted(buckets | filled)]
@@ -65,7 +69,19 @@ class BucketedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        self._write(rows, set(self.files()))
+        self._write(self._dealt(rows), set(self.files()))
+
+    def _merged(self, stored: DataFrame, current: DataFrame, ids: DataFrame) -> DataFrame:
+        """The stored rows of all ids but ``ids``, and the ``current`` ones.
+
+        Rows and ids are dealt to their buckets together and compared there. A join would move the stored rows once
+        for itself and once more for the buckets.
+        """
+        known = ids.filter(F.col(self.key).isNotNull())  # a row without an id is never replaced
+        parts = [frame.withColumn("_part", F.lit(part)) for part, frame in enumerate([stored, known, current])]
+        dealt = self._dealt(parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2]))
+        replaced = F.max(F.col("_part") == 1).over(Window.partitionBy("id_range", self.key))
+        return dealt.withColumn("_replaced", replaced).filter("_part = 2 OR NOT _replaced").drop("_part", "_replaced")
 
     def merge(self, current: DataFrame, changed: DataFrame) -> DataFrame:
         """Replace the stored rows of the ids in ``changed``, its only column, by their ``current`` rows.
@@ -79,7 +95,7 @@ class BucketedTable:
         before = [path for bucket, path in files.items() if bucket in touched]
         stored = self.spark.read.parquet(*before) if before else current.limit(0)
         if touched:
-            self._write(stored.join(ids, self.key, "left_anti").unionByName(current.select(*stored.columns)), touched)
+            self._write(self._merged(stored, current.select(*stored.columns), ids), touched)
         removed = stored.join(ids, self.key, "left_semi").select(self.key, F.lit(1).alias("removed"), F.lit(0).alias("inserted"))
         inserted = current.select(self.key, F.lit(0).alias("removed"), F.lit(1).alias("inserted"))
         return removed.unionByName(inserted).groupBy(self.key).agg(
