@@ -161,6 +161,20 @@ def test_like_lines_share_one_of_few_pairs_of_words(spark):
         assert len(lines[i + 1][1]) < 4 or set(pairs[i]) & set(pairs[i + 1])
 
 
+def test_only_lines_that_may_be_alike_are_candidates(spark):
+    lines = [[f"x{i}w{k}" for k in range(28)] + ["commonest", "everywhere"] for i in range(40)]
+    copies = [[*lines[0][:i], "edited", *lines[0][i + 1:]] for i in range(20)]
+
+    def found(rows):
+        classes = spark.createDataFrame(list(enumerate(rows)), "class long, words array<string>").withColumn("copies", F.lit(1))
+        classes = line_dedup._with_first_pairs(classes.withColumn("signs", line_dedup._signs(F.col("words"))))
+        return line_dedup._candidates(classes.withColumn("own", line_dedup._sketch(F.col("signs"))), 3).collect()
+
+    assert len(found(lines)) < 10  # of 780 pairs that share two words; sketches part nearly all
+    assert {i for r in found(copies) for i in (r["class"], r["centre"])} == set(range(20))
+    assert any(r["key"] is not None for r in found(copies))  # so many like ones are put beside a centre first
+
+
 def test_no_line_with_three_of_ten_words_replaced_is_removed(spark):
     rows = [(2 * i + k, " ".join([*(f"{'own' if k else 'its'}{i}x{j}" for j in range(3)), *(f"w{i}x{j}" for j in range(7))])) for i in range(4000) for k in (0, 1)]
     assert line_dedup.deduplicate(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("removed_lines > 0").isEmpty()
