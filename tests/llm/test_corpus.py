@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from timbertrace.llm import (bpe, components, embedding_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, packing,
                              quality_rules, sharding, toxicity)
+from timbertrace.llm.shared_files import settings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, score string, n_tokens string, ids string, kept string"
@@ -339,3 +340,13 @@ def test_empty_tables_give_empty_results(spark, documents, vocabulary):
     assert sharding.balanced_shards(spark, none.selectExpr("doc_id id", "text link"), 4).isEmpty()
     assert bpe.encode(none, vocabulary, bpe.compile_lexicon(spark, [], vocabulary)).isEmpty()
     assert embedding_dedup.near_duplicates(spark, none.selectExpr("doc_id vec_id", "array(1.0f) embedding", "1 label")).isEmpty()
+
+
+def test_only_trusted_texts_are_moved_to_be_counted(spark, tmp_path, monkeypatch):
+    plans, write = [], quality_rules.write_once
+    monkeypatch.setattr(quality_rules, "write_once", lambda s, frame, purpose: (plans.append(frame._jdf.queryExecution().optimizedPlan().toString()), write(s, frame, purpose))[1])
+    spark.range(200).selectExpr("id AS doc_id", "concat('text of number ', id) AS text").write.parquet(f"{tmp_path}/documents")
+    spark.range(200).selectExpr("id AS doc_id", "int(id % 4 = 0) AS quality").write.parquet(f"{tmp_path}/labels")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        quality_rules.train(spark, spark.read.parquet(f"{tmp_path}/documents"), spark.read.parquet(f"{tmp_path}/labels").where("quality = 1"))
+    assert "might_contain" in plans[0]
