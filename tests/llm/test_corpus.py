@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -350,3 +351,13 @@ def test_only_trusted_texts_are_moved_to_be_counted(spark, tmp_path, monkeypatch
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         quality_rules.train(spark, spark.read.parquet(f"{tmp_path}/documents"), spark.read.parquet(f"{tmp_path}/labels").where("quality = 1"))
     assert "might_contain" in plans[0]
+
+
+def test_toxicity_fit_holds_no_words_of_single_texts():
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdef", k=4)) for _ in range(200)) for _ in range(2000)]
+    tracemalloc.start()
+    toxicity.fit(texts[:500], texts[500:], 0.2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25e6
