@@ -353,6 +353,15 @@ def test_only_trusted_texts_are_moved_to_be_counted(spark, tmp_path, monkeypatch
     assert "might_contain" in plans[0]
 
 
+def test_training_stores_counts_and_no_texts(spark, monkeypatch):
+    stored, write = [], quality_rules.write_once
+    monkeypatch.setattr(quality_rules, "write_once", lambda s, frame, purpose: (stored.append(write(s, frame, purpose)), stored[-1])[1])
+    monkeypatch.setattr(quality_rules, "discard", lambda *_: None)
+    docs = spark.createDataFrame([(i, "one two") for i in range(50)], "doc_id long, text string")
+    quality_rules.train(spark, docs, docs)
+    assert [sorted(r["count"] for r in frame.collect()) for frame in stored] == [[50, 50, 50]]  # two words and their pair
+
+
 def test_toxicity_fit_holds_no_words_of_single_texts():
     rng = random.Random(3)
     texts = [" ".join("".join(rng.choices("abcdef", k=4)) for _ in range(200)) for _ in range(2000)]
