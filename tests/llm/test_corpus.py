@@ -9,6 +9,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from timbertrace.llm import (bpe, components, embedding_dedup, language_id, line_dedup, lm_scoring, minhash_dedup, packing,
                              quality_rules, sharding, toxicity)
 from timbertrace.llm.shared_files import settings
+from timbertrace.llm.text_arrays import hashed_words, text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, score string, n_tokens string, ids string, kept string"
@@ -370,3 +372,14 @@ def test_toxicity_fit_holds_no_words_of_single_texts():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 25e6
+
+
+@pytest.mark.parametrize("read", [hashed_words, line_dedup._words])
+def test_words_of_many_texts_are_read_in_little_memory(read):
+    column = pa.array(["some words of a text " * 50] * 4000)
+    tracemalloc.start()
+    for _, data, offsets in text_blocks(column):
+        read(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
